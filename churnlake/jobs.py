@@ -1,0 +1,54 @@
+"""One callable per job, each taking ``(spark, data_dir)``.
+
+``data_dir`` is a folder holding the project's tables as Parquet
+(``telecom_customers``, ``customer_events_raw``, ``event_messages``,
+``scored_events``, ``feature_stats``, ``category_levels``).  Jobs that write
+tables put them in the session workspace (see ``churnlake.session``) and
+return what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnlake.operators.state import FeatureState
+from churnlake.plans import features as feat
+from churnlake.session import ensure_utc, workspace_path
+from churnlake.sources import sinks
+from churnlake.sources import tables as tb
+
+# Progress marks used by the incremental jobs when run on the sample tables.
+FEATURE_MARK = datetime(2025, 2, 15, 0, 0, 0, tzinfo=timezone.utc)
+EVENT_MARK = datetime(2025, 2, 15, 13, 45, 0, tzinfo=timezone.utc)
+
+
+def _levels(spark: SparkSession, data_dir: str):
+    return FeatureState.from_frames(tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS)).levels
+
+
+def _saved_state(spark: SparkSession, data_dir: str) -> FeatureState:
+    return FeatureState.from_frames(
+        tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS), tb.read_table(spark, data_dir, tb.FEATURE_STATS)
+    )
+
+
+def _dir_key(data_dir: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
+
+
+def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+    return workspace_path(spark, "tables", _dir_key(data_dir), name)
+
+
+# --------------------------------------------------------------------- features
+def transform_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every RAW event as a feature row, statistics fitted on the same rows;
+    written to the feature table."""
+    ensure_utc(spark)
+    raw = tb.read_table(spark, data_dir, tb.RAW)
+    out = feat.transform_raw(raw, _levels(spark, data_dir))
+    path = _out(spark, data_dir, "transformed")
+    sinks.overwrite_table(out, path)
+    return spark.read.parquet(path)
