@@ -10,7 +10,7 @@ reporting tables.  Every job is a Spark DataFrame plan:
   profiling, dense numbering, resampling, evaluation, duplicates).
 * ``plans``     -- the batch jobs built from them.
 * ``streaming`` -- the Structured Streaming jobs.
-* ``jobs``      -- one callable per job, taking ``(spark, data_dir)``.
+* ``plans.jobs`` -- one callable per job, taking ``(spark, data_dir)``.
 """
 
 __version__ = "0.1.0"
