@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 
 def round_half_even(x: Column, digits: int = 2) -> Column:
-    """Round a double to ``digits`` decimals, halves to even, as rint(x * 10^d) / 10^d."""
+    """Round a double to ``digits`` decimals, halves to even, as rint(x * 10^d) / 10^d
+    (adding 0.0 turns a negative zero into zero)."""
     scale = float(10 ** digits)
-    return F.rint(x * F.lit(scale)) / F.lit(scale)
+    return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
 def decode_group(indicators: Sequence[tuple[Column | None, str | None]], on_empty: str = "null") -> Column:

@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import spec
+from churnlake.functions import decoding as dec
 from churnlake.functions import encoding as enc
+from churnlake.functions import vectors as vec
+from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
 from churnlake.operators.state import FeatureState
 from churnlake.plans import features as feat
+from churnlake.plans import gold
+from churnlake.plans import reports as rep
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
 from churnlake.sources import tables as tb
@@ -176,3 +181,189 @@ def marginal_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = tb.clean_missing_text(tb.read_table(spark, data_dir, tb.CUSTOMERS, cols), spec.TRAINING_MISSING_TOKENS)
     raw = tb.read_table(spark, data_dir, tb.RAW, cols)
     return prof.share_difference(customers, raw, cols)
+
+
+# ----------------------------------------------------------------- decoding
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tb.read_table(spark, data_dir, tb.SCORED)
+
+
+def decode_one_hot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indicator group of the prediction table collapsed to its category."""
+    state = _saved_state(spark, data_dir)
+    scored = _scored(spark, data_dir)
+    cats = gold.category_exprs(scored, state)
+    return scored.select("event_id", *[cats[c].alias(c) for c in spec.CATEGORIES])
+
+
+def inverse_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts, age, referrals and tenure restored to their units."""
+    state = _saved_state(spark, data_dir)
+    scored = _scored(spark, data_dir)
+    restored = gold.restored_exprs(scored, state)
+    return scored.select("event_id", *[e.alias(name) for name, e in restored.items()])
+
+
+def decode_flag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag codes and the predicted class as labels."""
+    scored = _scored(spark, data_dir)
+    flags = gold.flag_label_exprs(scored)
+    return scored.select(
+        "event_id", *[flags[f].alias(f) for f in spec.FLAGS],
+        dec.label(F.col("churn_prediction"), gold.PREDICTION_LABELS).alias("churn_prediction"),
+    )
+
+
+def probability_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities as percentages with two decimals."""
+    pct = gold.percent_exprs()
+    return _scored(spark, data_dir).select("event_id", *[e.alias(n) for n, e in pct.items()])
+
+
+def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction table decoded into GOLD, which is overwritten."""
+    ensure_utc(spark)
+    out = gold.build_gold(_scored(spark, data_dir), _saved_state(spark, data_dir), datetime.now(timezone.utc))
+    path = _out(spark, data_dir, "gold")
+    sinks.overwrite_table(out, path)
+    return spark.read.parquet(path)
+
+
+def export_gold_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GOLD as an all-text table, overwritten."""
+    ensure_utc(spark)
+    g = gold.build_gold(_scored(spark, data_dir), _saved_state(spark, data_dir), datetime.now(timezone.utc))
+    path = _out(spark, data_dir, "gold_text")
+    sinks.overwrite_table(gold.gold_text(g), path)
+    return spark.read.parquet(path)
+
+
+def gold_reference_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original all-text decoding with its fixed constants and labels."""
+    ensure_utc(spark)
+    state = FeatureState.from_frames(tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS))
+    return gold.reference_gold(_scored(spark, data_dir), state, datetime.now(timezone.utc))
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW events with their stored prediction, unscored events kept."""
+    raw = tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_ID, spec.EVENT_TIME, spec.LABEL_SOURCE])
+    scored = tb.read_table(spark, data_dir, tb.SCORED, ["event_id", "churn_prediction", "churn_probability_class_1"])
+    s = scored.withColumn("_scored", F.lit(True))
+    return raw.join(s, "event_id", "left").select(
+        "event_id", spec.EVENT_TIME, spec.LABEL_SOURCE,
+        F.coalesce(F.col("_scored"), F.lit(False)).alias("scored"),
+        "churn_prediction", "churn_probability_class_1",
+    )
+
+
+def assemble_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 42 features of each scored event as one ordered array of doubles."""
+    state = FeatureState.from_frames(tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS),
+                                     tb.read_table(spark, data_dir, tb.FEATURE_STATS))
+    scored = _scored(spark, data_dir)
+    return scored.select("event_id", vec.pack(state.feature_columns()).alias("features"))
+
+
+def read_feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and event time of stored feature rows newer than the mark."""
+    state = _saved_state(spark, data_dir)
+    cols = ["event_id", "uploaded_date"] + state.feature_columns()
+    return tb.read_table(spark, data_dir, tb.SCORED, cols).where(F.col("uploaded_date") > F.lit(FEATURE_MARK))
+
+
+# ------------------------------------------------------------------ reports
+def _customers(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    return tb.clean_missing_text(tb.read_table(spark, data_dir, tb.CUSTOMERS, cols), spec.TRAINING_MISSING_TOKENS)
+
+
+def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of the extract by contract, offer, internet type and payment method."""
+    return rep.churn_rate_by_segment(_customers(spark, data_dir, rep.SEGMENT_DIMENSIONS + [spec.LABEL_SOURCE]))
+
+
+def churn_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churn and revenue per city."""
+    cols = ["city", spec.CUSTOMER_ID, spec.LABEL_SOURCE, "total_revenue", "latitude", "longitude"]
+    return rep.churn_rate_by_city(tb.read_table(spark, data_dir, tb.CUSTOMERS, cols))
+
+
+def churn_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned customers per churn category and reason."""
+    return rep.churn_reason_breakdown(_customers(spark, data_dir, [spec.LABEL_SOURCE, "churn_category", "churn_reason"]))
+
+
+def tenure_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and revenue per yearly tenure cohort."""
+    cols = ["tenure_in_months", spec.LABEL_SOURCE, "total_revenue"]
+    return rep.tenure_cohort_churn(tb.read_table(spark, data_dir, tb.CUSTOMERS, cols))
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected churners and revenue at risk per contract from stored predictions."""
+    return rep.revenue_at_risk(_scored(spark, data_dir), _saved_state(spark, data_dir))
+
+
+def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored churn probabilities over ten bands."""
+    return rep.risk_band_distribution(_scored(spark, data_dir))
+
+
+def top_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 stored events with the highest churn probability."""
+    return rep.top_risk_events(_scored(spark, data_dir), k=100)
+
+
+def predicted_churn_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored events and predicted churners per event date."""
+    ensure_utc(spark)
+    return rep.predicted_churn_by_day(_scored(spark, data_dir))
+
+
+def gold_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted churn per decoded contract and payment method."""
+    state = FeatureState.from_frames(tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS))
+    return rep.gold_segment_summary(_scored(spark, data_dir), state)
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of stored churn probabilities against RAW status."""
+    scored = tb.read_table(spark, data_dir, tb.SCORED, ["event_id", "churn_probability_class_1"])
+    raw = tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_ID, spec.LABEL_SOURCE])
+    joined = scored.join(raw, "event_id").select(
+        "churn_probability_class_1", enc.churn_label(F.col(spec.LABEL_SOURCE)).alias("label"))
+    return evaluation.roc_auc(joined, "churn_probability_class_1", "label")
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct customers per city, one pass (HyperLogLog++)."""
+    customers = tb.read_table(spark, data_dir, tb.CUSTOMERS, ["city", spec.CUSTOMER_ID])
+    return customers.groupBy("city").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(spec.CUSTOMER_ID, 0.01).alias("customers_approx"))
+
+
+QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly charge quantiles per contract within a small rank error."""
+    raw = tb.read_table(spark, data_dir, tb.RAW, ["contract", "monthly_charge"])
+    q = raw.groupBy("contract").agg(
+        F.count("monthly_charge").alias("n"),
+        F.percentile_approx("monthly_charge", QUANTILES, 10_000).alias("values"),
+    )
+    return q.select(
+        "contract",
+        F.explode(F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("values").alias("value"))).alias("z"),
+        "n",
+    ).select("contract", F.col("z.q").alias("q"), "n", F.col("z.value").cast("decimal(10,2)").alias("value"))
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unshuffled cross-validation folds per churn class of the extract."""
+    customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
+    labelled = customers.withColumn("churn", enc.churn_label(F.col(spec.LABEL_SOURCE)))
+    order = [F.col(spec.CUSTOMER_ID).asc(), F.col("tenure_in_months").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in customers.columns if c not in (spec.CUSTOMER_ID, "tenure_in_months")]
+    folded = evaluation.stratified_folds(labelled, "churn", order, k=5)
+    return folded.select(spec.CUSTOMER_ID, "churn", "fold")

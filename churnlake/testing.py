@@ -8,6 +8,7 @@ as UTC instants, everything else exactly.  Meant for tests on small tables.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 from collections.abc import Sequence
@@ -52,6 +53,8 @@ def _plain(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return (v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")).value // 1000
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize("UTC").value // 1000
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, (list, tuple, np.ndarray)):

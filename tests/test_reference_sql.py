@@ -20,6 +20,24 @@ CASES = [
     (jobs.missing_value_profile, "missing_value_profile", ["column_name"]),
     (jobs.flag_value_anomalies, "flag_value_anomalies", ["table_name", "column_name", "value"]),
     (jobs.marginal_drift_report, "marginal_drift", ["column_name", "value"]),
+    (jobs.decode_one_hot_groups, "decoded_categories", ["event_id"]),
+    (jobs.inverse_scale_features, "restored_units", ["event_id"]),
+    (jobs.decode_flag_labels, "flag_labels", ["event_id"]),
+    (jobs.probability_percentages, "probability_percentages", ["event_id"]),
+    (jobs.attach_predictions, "attached_predictions", ["event_id"]),
+    (jobs.assemble_feature_vector, "feature_arrays", ["event_id"]),
+    (jobs.read_feature_projection, "feature_projection", ["event_id"]),
+    (jobs.churn_rate_by_segment, "churn_rate_by_segment", ["dimension", "value"]),
+    (jobs.churn_rate_by_city, "churn_rate_by_city", ["city"]),
+    (jobs.churn_reason_breakdown, "churn_reason_breakdown", ["churn_category", "churn_reason"]),
+    (jobs.tenure_cohort_churn, "tenure_cohort_churn", ["cohort"]),
+    (jobs.revenue_at_risk, "revenue_at_risk", ["contract"]),
+    (jobs.risk_band_distribution, "risk_bands", ["band"]),
+    (jobs.top_risk_events, "top_risk_events", ["rank"]),
+    (jobs.predicted_churn_by_day, "predicted_churn_by_day", ["event_date"]),
+    (jobs.gold_segment_summary, "gold_segment_summary", ["contract", "payment_method"]),
+    (jobs.roc_auc, "stored_auc", None),
+    (jobs.stratified_folds, "stratified_folds", ["customer_id", "churn", "fold"]),
 ]
 
 
