@@ -18,11 +18,14 @@ from churnlake import spec
 from churnlake.functions import decoding as dec
 from churnlake.functions import encoding as enc
 from churnlake.functions import vectors as vec
+from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
 from churnlake.operators.state import FeatureState
 from churnlake.plans import features as feat
 from churnlake.plans import gold
+from churnlake.plans import incremental as inc
+from churnlake.plans import ingest as ing
 from churnlake.plans import reports as rep
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
@@ -367,3 +370,97 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(c).asc_nulls_first() for c in customers.columns if c not in (spec.CUSTOMER_ID, "tenure_in_months")]
     folded = evaluation.stratified_folds(labelled, "churn", order, k=5)
     return folded.select(spec.CUSTOMER_ID, "churn", "fold")
+
+
+# ------------------------------------------------------------- event topic
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tb.read_table(spark, data_dir, tb.MESSAGES)
+
+
+def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured message with its 32 known fields as text."""
+    return ing.parse_messages(_topic(spark, data_dir))
+
+
+def validate_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each distinct message fits RAW's types, and the first reason it does not."""
+    checked = ing.checked_messages(_topic(spark, data_dir))
+    return checked.select(*ing.MESSAGE_KEY, "accepted", "reason", "reason_column")
+
+
+def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per reason and column."""
+    return ing.reject_summary(ing.checked_messages(_topic(spark, data_dir)))
+
+
+def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages captured more than once."""
+    return ing.duplicate_messages(_topic(spark, data_dir))
+
+
+def partition_offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, gaps and time span of each topic partition."""
+    return ing.partition_offsets(_topic(spark, data_dir))
+
+
+def backfill_raw_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW and its rejects rebuilt from the whole captured topic; both tables are overwritten."""
+    ensure_utc(spark)
+    checked = ing.checked_messages(_topic(spark, data_dir)).persist()
+    try:
+        raw = ing.number_events(ing.raw_rows(checked), start=1)
+        raw_path, rejects_path = _out(spark, data_dir, "raw_backfill"), _out(spark, data_dir, "raw_backfill_rejects")
+        sinks.overwrite_table(raw, raw_path)
+        sinks.overwrite_table(ing.rejected_rows(checked), rejects_path)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(raw_path)
+
+
+def encode_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW rows serialised as topic messages."""
+    ensure_utc(spark)
+    return ing.encode_events(tb.read_table(spark, data_dir, tb.RAW))
+
+
+# ---------------------------------------------------- marks and arrival order
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL times and the latest event time of RAW."""
+    return inc.mark_summary(tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_TIME]))
+
+
+def events_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW events newer than the mark, exactly and with the mark cut to its day."""
+    ensure_utc(spark)
+    raw = tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_ID, spec.EVENT_TIME])
+    parts = [inc.after_mark(raw, EVENT_MARK, granularity=g).select(F.lit(g).alias("granularity"), "*")
+             for g in ("exact", "day")]
+    return parts[0].unionByName(parts[1])
+
+
+def assign_event_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense row ids from 0 in event-time order."""
+    raw = tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_ID, spec.EVENT_TIME])
+    return inc.event_row_ids(raw, start=0).select(spec.EVENT_ID, "row_id")
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW events a strict newer-than-mark load would skip."""
+    return inc.late_events(tb.read_table(spark, data_dir, tb.RAW, [spec.EVENT_ID, spec.EVENT_TIME]))
+
+
+def daily_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, churn share, mean charge and late arrivals of RAW."""
+    ensure_utc(spark)
+    return inc.daily_profile(tb.read_table(spark, data_dir, tb.RAW))
+
+
+# --------------------------------------------------------------- duplicates
+def duplicate_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids exported more than once and whether the copies agree."""
+    return dup.repeated_keys(tb.read_table(spark, data_dir, tb.CUSTOMERS), spec.CUSTOMER_ID, "tenure_in_months")
+
+
+def duplicate_event_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of RAW events repeating one snapshot under different ids."""
+    return dup.repeated_snapshots(tb.read_table(spark, data_dir, tb.RAW), spec.EVENT_ID)

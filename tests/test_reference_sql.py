@@ -38,6 +38,15 @@ CASES = [
     (jobs.gold_segment_summary, "gold_segment_summary", ["contract", "payment_method"]),
     (jobs.roc_auc, "stored_auc", None),
     (jobs.stratified_folds, "stratified_folds", ["customer_id", "churn", "fold"]),
+    (jobs.duplicate_message_report, "duplicate_messages", ["topic", "partition", "offset"]),
+    (jobs.partition_offset_report, "partition_offsets", ["topic", "partition"]),
+    (jobs.high_water_mark, "high_water_mark", None),
+    (jobs.events_after_mark, "events_after_mark", ["granularity", "event_id"]),
+    (jobs.assign_event_row_ids, "event_row_ids", ["event_id"]),
+    (jobs.late_event_report, "late_events", ["event_id"]),
+    (jobs.daily_event_profile, "daily_event_profile", ["event_date"]),
+    (jobs.duplicate_customer_rows, "duplicate_customers", ["customer_id"]),
+    (jobs.duplicate_event_snapshots, "duplicate_snapshots", ["first_event_id"]),
 ]
 
 
