@@ -21,15 +21,20 @@ from churnlake.functions import vectors as vec
 from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
+from churnlake.operators import sequence as seq
 from churnlake.operators.state import FeatureState
 from churnlake.plans import features as feat
 from churnlake.plans import gold
 from churnlake.plans import incremental as inc
 from churnlake.plans import ingest as ing
+from churnlake.plans import model as mdl
 from churnlake.plans import reports as rep
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
 from churnlake.sources import tables as tb
+from churnlake.streaming import features as stream_features
+from churnlake.streaming import ingest as stream_ingest
+from churnlake.streaming import scoring as stream_scoring
 
 # Progress marks used by the incremental jobs when run on the sample tables.
 FEATURE_MARK = datetime(2025, 2, 15, 0, 0, 0, tzinfo=timezone.utc)
@@ -464,3 +469,177 @@ def duplicate_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_event_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of RAW events repeating one snapshot under different ids."""
     return dup.repeated_snapshots(tb.read_table(spark, data_dir, tb.RAW), spec.EVENT_ID)
+
+
+# -------------------------------------------------------------------- model
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    return workspace_path(spark, "models", _dir_key(data_dir), "churn_forest")
+
+
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract as 42 features and a churn label per row; the fitted state is saved."""
+    customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
+    state = feat.fit_training_state(customers, _levels(spark, data_dir))
+    state.save(spark, workspace_path(spark, "states", _dir_key(data_dir), "training"))
+    return feat.training_set(customers, state)
+
+
+def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medians, means and population deviations of the extract, in the feature_stats layout."""
+    return feat.fit_state_table(tb.read_table(spark, data_dir, tb.CUSTOMERS))
+
+
+def _fit_and_save(spark: SparkSession, data_dir: str, grid=None) -> str:
+    """Tune the forest on the extract, refit the best candidate on all rows, save it."""
+    path = _model_dir(spark, data_dir)
+    customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
+    state = feat.fit_training_state(customers, _levels(spark, data_dir))
+    labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
+    frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
+    try:
+        results = mdl.tune(frame, grid or mdl.GRID)
+        results = spark.createDataFrame(results.collect(), results.schema)
+        best = results.where("is_best").collect()[0]
+        final = mdl.fit_final(frame, best["num_trees"], best["min_rows_per_leaf"])
+        counts = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(mdl.LABEL).alias("c")).collect()[0]
+    finally:
+        frame.unpersist()
+    summary = {"training_rows": int(counts["n"]), "churned_rows": int(counts["c"] or 0),
+               "num_trees": int(best["num_trees"]), "min_rows_per_leaf": int(best["min_rows_per_leaf"]),
+               "cv_auc": float(best["mean_auc"]) if best["mean_auc"] is not None else None}
+    mdl.ChurnModel(final, state, summary).save(spark, path)
+    results.coalesce(1).write.mode("overwrite").parquet(f"{path}/tuning")
+    return path
+
+
+def _ensure_model(spark: SparkSession, data_dir: str) -> str:
+    path = _model_dir(spark, data_dir)
+    if not tb.table_exists(spark, f"{path}/summary"):
+        _fit_and_save(spark, data_dir)
+    return path
+
+
+def tune_churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold ROC AUC of every grid candidate; the best is refitted and saved."""
+    return spark.read.parquet(f"{_ensure_model(spark, data_dir)}/tuning")
+
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's summary: rows, churners, chosen parameters and CV AUC."""
+    path = _ensure_model(spark, data_dir)
+    return spark.read.parquet(f"{path}/summary").select(
+        F.col("training_rows").cast("long"), F.col("churned_rows").cast("long"),
+        F.col("num_trees").cast("int"), F.col("min_rows_per_leaf").cast("int"), F.col("cv_auc").cast("double"))
+
+
+def _load_model(spark: SparkSession, data_dir: str) -> mdl.ChurnModel:
+    return mdl.ChurnModel.load(spark, _ensure_model(spark, data_dir))
+
+
+def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
+    """Prediction rows for RAW events: ids, features, row ids from 0, class and probabilities."""
+    feats = model.state.transform(raw, before=[spec.EVENT_ID],
+                                  after=[F.col(spec.EVENT_TIME).alias("uploaded_date")])
+    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date"])
+    order = [F.col("uploaded_date").asc_nulls_last(), F.col(spec.EVENT_ID).asc()]
+    numbered = seq.dense_row_numbers(scored, order, start=0, name="row_id")
+    return numbered.select(spec.EVENT_ID, "uploaded_date", *model.state.feature_columns(), *spec.PREDICTION_COLUMNS)
+
+
+def score_events_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every RAW event rescored with the saved model; the prediction table is overwritten."""
+    ensure_utc(spark)
+    model = _load_model(spark, data_dir)
+    out = _predictions(tb.read_table(spark, data_dir, tb.RAW), model)
+    path = _out(spark, data_dir, "predictions")
+    sinks.overwrite_table(out, path)
+    return spark.read.parquet(path)
+
+
+def score_new_events(spark: SparkSession, raw: DataFrame, model: mdl.ChurnModel, target: str) -> DataFrame:
+    """Score RAW events newer than the target's latest uploaded_date and append them.
+
+    Returns the appended rows; nothing is written when no event is new.
+    """
+    mark = inc.high_water_mark(spark, target, "uploaded_date")
+    new = raw if mark is None else inc.after_mark(raw, mark)
+    if new.isEmpty():
+        return spark.createDataFrame([], _predictions(raw.limit(0), model).schema)
+    out = _predictions(new, model)
+    sinks.append_table(out, target)
+    return out
+
+
+def event_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every RAW event with its decoded attributes and churn risk from the saved model."""
+    ensure_utc(spark)
+    model = _load_model(spark, data_dir)
+    predictions = _predictions(tb.read_table(spark, data_dir, tb.RAW), model)
+    return gold.build_gold(predictions, model.state, datetime.now(timezone.utc))
+
+
+def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 active customers per city by predicted churn probability."""
+    model = _load_model(spark, data_dir)
+    customers = feat.training_rows(tb.read_table(spark, data_dir, tb.CUSTOMERS))
+    active = customers.where(~F.col(spec.LABEL_SOURCE).eqNullSafe(F.lit(spec.CHURNED)))
+    # One row per customer: the largest tenure wins, a row hash breaks ties repeatably.
+    cols = active.columns
+    pick = F.struct(F.col("tenure_in_months").isNotNull(), F.col("tenure_in_months"),
+                    F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+    latest = active.groupBy(spec.CUSTOMER_ID).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), pick).alias("r"))
+    latest = latest.select("r.*")
+    feats = model.state.transform(latest, before=[spec.CUSTOMER_ID, "city"])
+    scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"])
+    ranked = mdl.rank_within_groups(scored.select("city", spec.CUSTOMER_ID, "churn_probability_class_1"),
+                                    "city", "churn_probability_class_1", spec.CUSTOMER_ID, k=10)
+    return ranked.select("city", "rank", spec.CUSTOMER_ID,
+                         F.col("churn_probability_class_1").alias("churn_probability"))
+
+
+# ---------------------------------------------------------------- streaming
+def _topic_files(data_dir: str) -> str:
+    """A file-source path matching exactly the captured topic table."""
+    path = tb.table_path(data_dir, tb.MESSAGES)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured topic streamed into RAW with serial ids, rejects quarantined."""
+    ensure_utc(spark)
+    root = _out(spark, data_dir, "stream_ingest")
+    stream_ingest.ingest_stream(spark, _topic_files(data_dir), root, f"{root}/_checkpoint")
+    return stream_ingest.read_batches(spark, f"{root}/raw")
+
+
+def incremental_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW streamed into the feature table with the saved state; one row per RAW row."""
+    ensure_utc(spark)
+    root = _out(spark, data_dir, "feature_stream")
+    path = tb.table_path(data_dir, tb.RAW)
+    stream_features.feature_stream(spark, path[:-1] + "[" + path[-1] + "]", _saved_state(spark, data_dir),
+                                   f"{root}/features", f"{root}/_checkpoint")
+    return stream_ingest.read_batches(spark, f"{root}/features")
+
+
+def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured topic streamed through ingest, scoring and decoding into GOLD."""
+    ensure_utc(spark)
+    model = _load_model(spark, data_dir)
+    root = _out(spark, data_dir, "stream_scoring")
+    stream_scoring.scoring_stream(spark, _topic_files(data_dir), model, root, f"{root}/_checkpoint")
+    return stream_ingest.read_batches(spark, f"{root}/gold").select(*gold.GOLD_COLUMNS)
+
+
+def load_new_features(spark: SparkSession, raw: DataFrame, state: FeatureState, target: str) -> DataFrame:
+    """Append feature rows of RAW events newer than the target's latest event time.
+
+    Returns the appended rows; nothing is written when no event is new.
+    """
+    mark = inc.high_water_mark(spark, target, spec.EVENT_TIME)
+    new = raw if mark is None else inc.after_mark(raw, mark)
+    out = feat.build_features(new, state)
+    if new.isEmpty():
+        return out.limit(0)
+    sinks.append_table(out, target)
+    return out
