@@ -21,6 +21,7 @@ from churnlake.functions import vectors as vec
 from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
+from churnlake.operators import sampling
 from churnlake.operators import sequence as seq
 from churnlake.operators.state import FeatureState
 from churnlake.plans import features as feat
@@ -29,9 +30,11 @@ from churnlake.plans import incremental as inc
 from churnlake.plans import ingest as ing
 from churnlake.plans import model as mdl
 from churnlake.plans import reports as rep
+from churnlake.plans import variant
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
 from churnlake.sources import tables as tb
+from churnlake.sources import topic
 from churnlake.streaming import features as stream_features
 from churnlake.streaming import ingest as stream_ingest
 from churnlake.streaming import scoring as stream_scoring
@@ -643,3 +646,39 @@ def load_new_features(spark: SparkSession, raw: DataFrame, state: FeatureState,
         return out.limit(0)
     sinks.append_table(out, target)
     return out
+
+
+# ------------------------------------------------------- synthetic and variants
+SYNTHETIC_EVENTS = 20_000
+RESAMPLE_SEED = 7
+
+
+def resample_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic customers as the extract has rows, each column drawn on its own."""
+    extract = tb.read_customer_extract(tb.read_table(spark, data_dir, tb.CUSTOMERS))
+    return sampling.resample(extract, spec.ATTRIBUTE_NAMES, extract.count(), RESAMPLE_SEED)
+
+
+def produce_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic JSON events drawn from the extract's value frequencies, published to a topic folder."""
+    ensure_utc(spark)
+    extract = tb.read_customer_extract(tb.read_table(spark, data_dir, tb.CUSTOMERS), spec.TRAINING_MISSING_TOKENS)
+    drawn = sampling.resample(extract, spec.ATTRIBUTE_NAMES, SYNTHETIC_EVENTS, RESAMPLE_SEED)
+    stamped = drawn.withColumn(spec.EVENT_TIME, F.current_timestamp()).withColumn(spec.EVENT_ID, F.lit(0))
+    events = ing.encode_events(stamped).select("value")
+    path = _out(spark, data_dir, "synthetic_topic")
+    topic.publish(events, path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def transform_reference_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW transformed batch by batch (daily event-time windows) as the original job did."""
+    ensure_utc(spark)
+    return variant.per_batch_transform(tb.read_table(spark, data_dir, tb.RAW), batch_seconds=86_400)
+
+
+def gold_dashboard_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn dashboards over GOLD decoded from the prediction table."""
+    ensure_utc(spark)
+    g = gold.build_gold(_scored(spark, data_dir), _saved_state(spark, data_dir), datetime.now(timezone.utc))
+    return rep.dashboard_tiles(g)

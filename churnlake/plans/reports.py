@@ -158,3 +158,36 @@ def gold_segment_summary(scored: DataFrame, state: FeatureState) -> DataFrame:
         F.avg(_p1() * 100).alias("mean_churn_percent"),
     ).select("contract", "payment_method", "events", "predicted_churners",
              (F.col("predicted_churners") / F.col("events")).alias("churn_share"), "mean_churn_percent")
+
+
+DASHBOARD_DIMENSIONS = ["contract", "payment_method", "internet_type", "offer", "gender", "paperless_billing"]
+
+
+def dashboard_tiles(gold_rows: DataFrame) -> DataFrame:
+    """The churn dashboards over GOLD as one long table of tiles.
+
+    One row per (dashboard, value): 'overall', one dashboard per decoded
+    attribute in DASHBOARD_DIMENSIONS, 'event_date' (day of the event) and
+    'risk_band' (tenth of churn percentage).  Each tile has events, predicted
+    churners, their share, the mean churn percentage and the monthly charge
+    of predicted churners.  All dashboards come from one scan and one grouped
+    aggregate over (dashboard, value) pairs.
+    """
+    pct = F.col("churn_probability")
+    band = F.when(pct.isNull() | F.isnan(pct), F.lit(None)).otherwise(
+        F.least(F.floor(pct / 10), F.lit(9)).cast("string"))
+    pairs = [F.struct(F.lit("overall").alias("dashboard"), F.lit("all").alias("value"))]
+    pairs += [F.struct(F.lit(d).alias("dashboard"), F.col(d).cast("string").alias("value")) for d in DASHBOARD_DIMENSIONS]
+    pairs.append(F.struct(F.lit("event_date").alias("dashboard"), F.to_date("event_timestamp").cast("string").alias("value")))
+    pairs.append(F.struct(F.lit("risk_band").alias("dashboard"), band.alias("value")))
+    churner = F.col("churn_prediction") == F.lit("Yes")
+    stacked = gold_rows.select(F.explode(F.array(*pairs)).alias("t"), "churn_prediction", "churn_probability",
+                               "monthly_charge")
+    return stacked.groupBy("t.dashboard", "t.value").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(churner).alias("predicted_churners"),
+        F.avg(F.when(~F.isnan(pct), pct)).alias("mean_churn_percent"),
+        F.coalesce(F.sum(F.when(churner, F.col("monthly_charge"))), F.lit(0.0)).alias("churner_monthly_charge"),
+    ).select("dashboard", "value", "events", "predicted_churners",
+             (F.col("predicted_churners") / F.col("events")).alias("churn_share"),
+             "mean_churn_percent", "churner_monthly_charge")
