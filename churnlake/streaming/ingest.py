@@ -7,8 +7,10 @@
   a batch replayed after a failure replaces its earlier, partial output.
 * Serial event ids of a batch start after the largest id of *earlier*
   batches, recorded in a small ``ids`` table, so a replay reuses its ids.
-* Redelivered copies of a (topic, partition, offset) are dropped by
-  ``dropDuplicatesWithinWatermark`` on the broker time, with bounded state.
+* Redelivered copies of a (topic, partition, offset) are dropped within the
+  batch, and against the keys recorded by earlier batches (a narrow
+  ``keys`` table, one folder per batch).  Unlike watermark-based
+  de-duplication this never drops a late but genuine message.
 
 The streaming checkpoint records which offsets were committed; a restarted
 query resumes there.
@@ -25,7 +27,6 @@ from churnlake import spec
 from churnlake.plans import ingest as ing
 from churnlake.sources.tables import table_exists
 
-DEDUP_DELAY = "2 days"
 
 
 def read_topic_stream(spark: SparkSession, source: str | dict, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,11 +49,6 @@ def read_topic_stream(spark: SparkSession, source: str | dict, max_files_per_tri
     return reader.parquet(source)
 
 
-def distinct_stream(topic: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message key, keeping dedup state for ``delay``."""
-    return topic.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(ing.MESSAGE_KEY)
-
-
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -70,11 +66,23 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).drop("batch_id")
 
 
+def unseen_messages(batch: DataFrame, batch_id: int, keys_root: str) -> DataFrame:
+    """The batch without in-batch copies and without keys that earlier batches recorded."""
+    spark = batch.sparkSession
+    distinct = ing.distinct_messages(batch)
+    if not table_exists(spark, keys_root):
+        return distinct
+    seen = spark.read.parquet(keys_root).where(F.col("batch_id") < batch_id).select(*ing.MESSAGE_KEY)
+    return distinct.join(seen, ing.MESSAGE_KEY, "left_anti")
+
+
 def write_ingest_batch(batch: DataFrame, batch_id: int, raw_root: str, rejects_root: str, ids_root: str,
-                       on_raw: Callable[[DataFrame, int], None] | None = None) -> None:
+                       on_raw: Callable[[DataFrame, int], None] | None = None, keys_root: str | None = None) -> None:
     """Validate one micro-batch, number its events, and write RAW and rejects for it."""
     spark = batch.sparkSession
-    checked = ing.validate_messages(ing.parse_messages(batch, keep=["value", "published_at"])).persist()
+    keys_root = keys_root or ids_root.rstrip("/") + "_keys"
+    fresh = unseen_messages(batch, batch_id, keys_root)
+    checked = ing.validate_messages(ing.parse_messages(fresh, keep=["value", "published_at"])).persist()
     try:
         start = next_event_id(spark, ids_root, batch_id)
         rows = ing.raw_rows(checked)
@@ -86,6 +94,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, raw_root: str, rejects_r
         else:
             written, last = None, start - 1
         ing.rejected_rows(checked).write.mode("overwrite").parquet(batch_path(rejects_root, batch_id))
+        checked.select(*ing.MESSAGE_KEY).write.mode("overwrite").parquet(batch_path(keys_root, batch_id))
         spark.createDataFrame([(start, int(last))], "first_id long, last_id long") \
             .write.mode("overwrite").parquet(batch_path(ids_root, batch_id))
         if on_raw is not None and written is not None:
@@ -100,14 +109,16 @@ def ingest_stream(spark: SparkSession, source: str | dict, out_root: str, checkp
     """Run the ingest until the source is drained (``availableNow``), then stop.
 
     RAW goes to ``<out_root>/raw``, the quarantine to ``<out_root>/rejects``,
-    serial id ranges to ``<out_root>/ids``.  ``on_raw`` receives each batch's
-    written RAW rows, for downstream work in the same micro-batch.
+    serial id ranges to ``<out_root>/ids`` and processed message keys to
+    ``<out_root>/keys``.  ``on_raw`` receives each batch's written RAW rows,
+    for downstream work in the same micro-batch.
     """
     raw_root, rejects_root, ids_root = f"{out_root}/raw", f"{out_root}/rejects", f"{out_root}/ids"
-    stream = distinct_stream(read_topic_stream(spark, source, max_files_per_trigger))
+    keys_root = f"{out_root}/keys"
+    stream = read_topic_stream(spark, source, max_files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_ingest_batch(batch, batch_id, raw_root, rejects_root, ids_root, on_raw)
+        write_ingest_batch(batch, batch_id, raw_root, rejects_root, ids_root, on_raw, keys_root)
 
     query = (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
