@@ -73,9 +73,11 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType | None
     """Read a customer extract exported as CSV with display-name headers.
 
     Headers are mapped to the snake-case names of the tables; with no schema,
-    every column is read as text and the caller casts.
+    every column is read as text and the caller casts.  Edge white space is
+    kept, so case and space variants stay visible to the quality reports.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     by_display = {d.lower(): n for n, d in spec.DISPLAY_NAMES.items()}
     extra = {"customer id": "customer_id", "city": "city", "zip code": "zip_code", "latitude": "latitude",
