@@ -682,3 +682,15 @@ def gold_dashboard_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     g = gold.build_gold(_scored(spark, data_dir), _saved_state(spark, data_dir), datetime.now(timezone.utc))
     return rep.dashboard_tiles(g)
+
+
+# ------------------------------------------------------------- model health
+def score_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate of scored RAW events against their stored probability, per band."""
+    scored = tb.read_table(spark, data_dir, tb.SCORED, ["event_id", "churn_probability_class_1"])
+    return rep.score_calibration(scored, tb.read_table(spark, data_dir, tb.RAW))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-score mean, deviation and tail share of RAW under the saved scaling."""
+    return rep.feature_drift(tb.read_table(spark, data_dir, tb.RAW), _saved_state(spark, data_dir))

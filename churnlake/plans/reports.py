@@ -191,3 +191,35 @@ def dashboard_tiles(gold_rows: DataFrame) -> DataFrame:
     ).select("dashboard", "value", "events", "predicted_churners",
              (F.col("predicted_churners") / F.col("events")).alias("churn_share"),
              "mean_churn_percent", "churner_monthly_charge")
+
+
+def score_calibration(scored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Observed churn against stored probability per tenth of probability.
+
+    Events whose status is known (joined to RAW by event_id) are grouped by
+    band; a well calibrated model has observed_rate close to mean_probability.
+    """
+    p = _p1()
+    joined = scored.select("event_id", p.alias("p")).where(F.col("p").isNotNull()).join(
+        raw.select(spec.EVENT_ID, spec.LABEL_SOURCE), "event_id")
+    band = F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int")
+    return joined.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("p").alias("mean_probability"),
+        F.avg(F.coalesce(churned(), F.lit(False)).cast("double")).alias("observed_rate"),
+    ).withColumn("gap", F.col("observed_rate") - F.col("mean_probability"))
+
+
+def feature_drift(raw: DataFrame, state: FeatureState) -> DataFrame:
+    """How well the saved scaling fits RAW: per scaled feature, the mean and
+    deviation of its z-scores (0 and 1 when it fits) and the share beyond 3."""
+    feats = state.transform(raw)
+    aggs = []
+    for s in state.ordered_stats():
+        z = F.col(s.output_column)
+        aggs.append(F.struct(
+            F.lit(s.feature).alias("feature"), F.lit(s.output_column).alias("output_column"),
+            F.count(z).alias("rows"), F.avg(z).alias("mean_z"), F.stddev_pop(z).alias("std_z"),
+            F.avg((F.abs(z) > 3).cast("double")).alias("share_beyond_3"),
+        ))
+    return feats.agg(F.array(*aggs).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")

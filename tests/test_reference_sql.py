@@ -47,6 +47,7 @@ CASES = [
     (jobs.daily_event_profile, "daily_event_profile", ["event_date"]),
     (jobs.duplicate_customer_rows, "duplicate_customers", ["customer_id"]),
     (jobs.duplicate_event_snapshots, "duplicate_snapshots", ["first_event_id"]),
+    (jobs.score_calibration_report, "score_calibration", ["band"]),
 ]
 
 
