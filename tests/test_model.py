@@ -42,3 +42,23 @@ def test_missing_model_fails_loudly(spark, tmp_path):
     import pytest
     with pytest.raises(Exception):
         mdl.ChurnModel.load(spark, str(tmp_path / "absent"))
+
+
+def test_nested_search_first_candidate_equals_a_plain_fit(spark, sf0001):
+    from churnlake import spec
+    from churnlake.plans import features as feat
+    from churnlake.functions import encoding as enc
+    customers = spark.read.parquet(f"{sf0001}/telecom_customers.parquet")
+    state = feat.fit_training_state(customers, jobs._levels(spark, sf0001))
+    labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
+    frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
+    try:
+        plain = mdl.fold_auc(frame, 0, 5, 2)
+        models = [mdl.forest(size, 2, seed=mdl.SEED + i).fit(frame.where(F.col("fold") != 0))
+                  for i, size in enumerate(mdl.components([5, 8]))]
+        nested = mdl.nested_fold_aucs(frame, 0, 2, [5, 8], models)
+    finally:
+        frame.unpersist()
+    assert abs(nested[5] - plain) < 1e-12
+    assert 0.0 <= nested[8] <= 1.0
+    assert mdl.components([100, 200, 500, 1000, 1500]) == [100, 100, 300, 500, 500]
