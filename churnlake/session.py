@@ -37,12 +37,20 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder, set to a private local one only if unset."""
+    """The reliable checkpoint folder.
+
+    The cluster's ``spark.checkpoint.dir`` is used when set.  Only a local
+    session may fall back to a private temporary folder; on a cluster a
+    machine-local folder would not survive the loss of an executor, so the
+    setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this cluster")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="churnlake-ckpt-"))
     return sc.getCheckpointDir()
 
