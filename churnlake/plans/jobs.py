@@ -492,16 +492,24 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.fit_state_table(tb.read_table(spark, data_dir, tb.CUSTOMERS))
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, grid=None) -> str:
-    """Tune the forest on the extract, refit the best candidate on all rows, save it."""
+def _fit_and_save(spark: SparkSession, data_dir: str, grid=None, search: bool = True) -> str:
+    """Tune the forest on the extract, refit the best candidate on all rows, save it.
+
+    With ``search=False`` the first candidate of ``grid`` is fitted directly,
+    without cross-validation (its CV AUC is then unknown).
+    """
     path = _model_dir(spark, data_dir)
     customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
     state = feat.fit_training_state(customers, _levels(spark, data_dir))
     labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
     frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
     try:
-        results = mdl.tune(frame, grid or mdl.GRID)
-        results = spark.createDataFrame(results.collect(), results.schema)
+        if search:
+            results = mdl.tune(frame, grid or mdl.GRID)
+            results = spark.createDataFrame(results.collect(), results.schema)
+        else:
+            n, leaf = (grid or mdl.GRID)[0]
+            results = spark.createDataFrame([(n, leaf, None, True)], mdl.TUNING_SCHEMA)
         best = results.where("is_best").collect()[0]
         final = mdl.fit_final(frame, best["num_trees"], best["min_rows_per_leaf"])
         counts = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(mdl.LABEL).alias("c")).collect()[0]
