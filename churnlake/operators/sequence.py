@@ -23,11 +23,17 @@ from churnlake.session import checkpoint_dir, default_buckets
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def range_count(df: DataFrame) -> int:
+    """Ranges for ordered work: up to four per input partition (input partitions
+    follow data volume), at most one per shuffle partition."""
+    return max(1, min(default_buckets(df.sparkSession), 4 * df.rdd.getNumPartitions()))
+
+
 def _ranged(df: DataFrame, keys: Sequence[Column], buckets: int | None) -> tuple[DataFrame, int]:
     """Rows range-partitioned and sorted on ``keys``, pinned in the checkpoint folder."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = buckets or default_buckets(spark)
+    n = buckets or range_count(df)
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True), n
 
 
