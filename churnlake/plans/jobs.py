@@ -548,13 +548,17 @@ def _load_model(spark: SparkSession, data_dir: str) -> mdl.ChurnModel:
 
 
 def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
-    """Prediction rows for RAW events: ids, features, row ids from 0, class and probabilities."""
-    feats = model.state.transform(raw, before=[spec.EVENT_ID],
+    """Prediction rows for RAW events: ids, features, row ids from 0, class and probabilities.
+
+    Row ids are numbered on the narrow (event_id, event time) projection and
+    joined back, so the forest is applied once, in the final pass.
+    """
+    ids = inc.event_row_ids(raw.select(spec.EVENT_ID, spec.EVENT_TIME), start=0).select(spec.EVENT_ID, "row_id")
+    keyed = raw.join(ids, spec.EVENT_ID)
+    feats = model.state.transform(keyed, before=[spec.EVENT_ID, "row_id"],
                                   after=[F.col(spec.EVENT_TIME).alias("uploaded_date")])
-    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date"])
-    order = [F.col("uploaded_date").asc_nulls_last(), F.col(spec.EVENT_ID).asc()]
-    numbered = seq.dense_row_numbers(scored, order, start=0, name="row_id")
-    return numbered.select(spec.EVENT_ID, "uploaded_date", *model.state.feature_columns(), *spec.PREDICTION_COLUMNS)
+    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"])
+    return scored.select(spec.EVENT_ID, "uploaded_date", *model.state.feature_columns(), *spec.PREDICTION_COLUMNS)
 
 
 def score_events_full(spark: SparkSession, data_dir: str) -> DataFrame:
