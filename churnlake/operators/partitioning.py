@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Rows spread over all cores when the data is small.
+
+    Heavy per-row work (applying a forest, exploding every cell of a wide
+    row) on a small table stored as one file, or on a small result that
+    adaptive execution coalesces into one partition, would otherwise run in
+    one task.  Size is judged by the partitions of ``source`` (the scan the
+    rows come from), which follow data volume; large inputs are left as they
+    are and get no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if (source or df).rdd.getNumPartitions() < cores else df

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from churnlake import spec
 from churnlake.functions import encoding as enc
 from churnlake.functions import text as tx
+from churnlake.operators.partitioning import spread
 from churnlake.operators.state import median_expr
 
 
@@ -34,11 +35,25 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per (column_name, value); missing is the NULL value.
 
     Values are texts: integers plainly, doubles as their shortest decimal,
-    text exactly as stored.
+    text exactly as stored.  Cells are counted as typed values (doubles in a
+    double slot, everything else as text) and only the distinct values are
+    rendered, so the formatting cost does not grow with the row count.
     """
     types = dict(df.dtypes)
-    stacked = _stack(df, columns, lambda c: tx.value_text(enc.col(c), types[c]))
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    doubles = {c for c in columns if types[c] in ("double", "float")}
+    stacked = spread(df).select(
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.lit(None).cast("string") if c in doubles else tx.value_text(enc.col(c), types[c])).alias("t"),
+                (enc.col(c).cast("double") if c in doubles else F.lit(None).cast("double")).alias("d"),
+            )
+            for c in columns
+        ])).alias("_s")
+    ).select("_s.*")
+    counted = stacked.groupBy("column_name", "t", "d").agg(F.count(F.lit(1)).alias("n"))
+    value = F.when(F.col("d").isNotNull(), tx.shortest_double_text(F.col("d"))).otherwise(F.col("t"))
+    return counted.select("column_name", value.alias("value"), "n")
 
 
 def category_vocabulary(df: DataFrame, columns: Sequence[str] = spec.CATEGORIES) -> DataFrame:

@@ -29,12 +29,23 @@ def range_count(df: DataFrame) -> int:
     return max(1, min(default_buckets(df.sparkSession), 4 * df.rdd.getNumPartitions()))
 
 
-def _ranged(df: DataFrame, keys: Sequence[Column], buckets: int | None) -> tuple[DataFrame, int]:
-    """Rows range-partitioned and sorted on ``keys``, pinned in the checkpoint folder."""
+def _ranged(df: DataFrame, keys: Sequence[Column], buckets: int | None,
+            reuse_input: bool = False) -> tuple[DataFrame, int]:
+    """Rows range-partitioned and sorted on ``keys``, pinned in the checkpoint folder.
+
+    Range partitioning samples its input in a job of its own before the
+    shuffle; ``reuse_input`` keeps an expensive input (an aggregate, say)
+    so that it is computed once for both.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = buckets or range_count(df)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True), n
+    source = df.persist() if reuse_input else df
+    try:
+        return source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True), n
+    finally:
+        if reuse_input:
+            source.unpersist()
 
 
 def _local_index() -> Column:
@@ -123,9 +134,10 @@ def prior_max(df: DataFrame, order_key: str, value: str, name: str = "prior_max"
     return ranged.withColumn(name, F.greatest(before, within)).drop("_range")
 
 
-def sum_before(df: DataFrame, order: Sequence[Column], value: str, name: str, buckets: int | None = None) -> DataFrame:
+def sum_before(df: DataFrame, order: Sequence[Column], value: str, name: str, buckets: int | None = None,
+               reuse_input: bool = False) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows strictly before in ``order``."""
-    ranged, n_parts = _ranged(df, order, buckets)
+    ranged, n_parts = _ranged(df, order, buckets, reuse_input)
     ranged = ranged.withColumn("_range", F.spark_partition_id())
     sums = ranged.groupBy("_range").agg(F.sum(value).alias("s")).collect()
     per = {r["_range"]: r["s"] or 0 for r in sums}

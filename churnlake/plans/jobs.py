@@ -557,7 +557,7 @@ def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
     keyed = raw.join(ids, spec.EVENT_ID)
     feats = model.state.transform(keyed, before=[spec.EVENT_ID, "row_id"],
                                   after=[F.col(spec.EVENT_TIME).alias("uploaded_date")])
-    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"])
+    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"], source=raw)
     return scored.select(spec.EVENT_ID, "uploaded_date", *model.state.feature_columns(), *spec.PREDICTION_COLUMNS)
 
 
@@ -596,7 +596,8 @@ def event_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 active customers per city by predicted churn probability."""
     model = _load_model(spark, data_dir)
-    customers = feat.training_rows(tb.read_table(spark, data_dir, tb.CUSTOMERS))
+    scan = tb.read_table(spark, data_dir, tb.CUSTOMERS)
+    customers = feat.training_rows(scan)
     active = customers.where(~F.col(spec.LABEL_SOURCE).eqNullSafe(F.lit(spec.CHURNED)))
     # One row per customer: the largest tenure wins, a row hash breaks ties repeatably.
     cols = active.columns
@@ -605,7 +606,7 @@ def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = active.groupBy(spec.CUSTOMER_ID).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), pick).alias("r"))
     latest = latest.select("r.*")
     feats = model.state.transform(latest, before=[spec.CUSTOMER_ID, "city"])
-    scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"])
+    scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"], source=scan)
     ranked = mdl.rank_within_groups(scored.select("city", spec.CUSTOMER_ID, "churn_probability_class_1"),
                                     "city", "churn_probability_class_1", spec.CUSTOMER_ID, k=10)
     return ranked.select("city", "rank", spec.CUSTOMER_ID,
