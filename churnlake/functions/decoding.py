@@ -50,8 +50,8 @@ def decode_group(indicators: Sequence[tuple[Column | None, str | None]], on_empt
 
 
 def inverse_value(z: Column, mean: float, std: float, transform: str) -> Column:
-    """Undo a z-score and its transform: expm1 for log1p, exp for the reference
-    variant, nothing for identity."""
+    """Undo a z-score and its transform: expm1 for log1p, exp for the legacy
+    decoding, nothing for identity."""
     x = z.cast("double") * F.lit(float(std)) + F.lit(float(mean))
     if transform == "log1p":
         return F.expm1(x)

@@ -24,13 +24,13 @@ from churnlake.operators.state import FeatureState
 FLAG_LABELS = {name: {1: spec.FLAG_POSITIVE[name], 0: spec.FLAG_NEGATIVE[name]} for name in spec.FLAGS}
 PREDICTION_LABELS = {1: "Yes", 0: "No"}
 
-# The original decoder's labels: gender and internet service differ from the encoder.
-REFERENCE_FLAG_LABELS = {name: {0: "No", 1: "Yes"} for name in spec.FLAGS}
-REFERENCE_FLAG_LABELS["gender"] = {0: "Male", 1: "Female"}
-REFERENCE_FLAG_LABELS["internet_service"] = {0: "DSL", 1: "Fiber Optic"}
+# The legacy decoder's labels: gender and internet service differ from the encoder.
+LEGACY_FLAG_LABELS = {name: {0: "No", 1: "Yes"} for name in spec.FLAGS}
+LEGACY_FLAG_LABELS["gender"] = {0: "Male", 1: "Female"}
+LEGACY_FLAG_LABELS["internet_service"] = {0: "DSL", 1: "Fiber Optic"}
 
-# The original decoder's fixed (mean, deviation) of each logged amount.
-REFERENCE_SCALER = {
+# The legacy decoder's fixed (mean, deviation) of each logged amount.
+LEGACY_SCALER = {
     "monthly_charge": (3.9748, 0.7779),
     "total_charges": (6.9417, 1.5460),
     "total_refunds": (0.2318, 0.8403),
@@ -139,7 +139,7 @@ def gold_text(gold: DataFrame) -> DataFrame:
     return gold.select(*out)
 
 
-REFERENCE_COLUMNS = (
+LEGACY_COLUMNS = (
     ["row_id", "uploaded_date", "gender", "married", "number_of_dependents"]
     + [f for f in spec.FLAGS if f not in ("gender", "married")]
     + ["churn_prediction", "churn_probability_class_0", "churn_probability_class_1"]
@@ -158,8 +158,8 @@ def _number_text(v: Column) -> Column:
     return F.when(v.isNull() | F.isnan(v), F.lit("nan")).otherwise(tx.shortest_double_text(v))
 
 
-def reference_gold(predictions: DataFrame, state: FeatureState, run_time: datetime) -> DataFrame:
-    """The original all-text GOLD: fixed scaler constants, exp instead of expm1,
+def legacy_gold(predictions: DataFrame, state: FeatureState, run_time: datetime) -> DataFrame:
+    """The legacy all-text GOLD: fixed scaler constants, exp instead of expm1,
     its gender and internet-service labels, first level for an empty group."""
     cols = _present(predictions)
     exprs: dict[str, Column] = {
@@ -168,15 +168,15 @@ def reference_gold(predictions: DataFrame, state: FeatureState, run_time: dateti
         "number_of_dependents": _nan_text(tx.integer_text(enc.col("number_of_dependents"))),
         "churn_prediction": _nan_text(dec.label(enc.col("churn_prediction"), PREDICTION_LABELS)),
     }
-    for name, m in REFERENCE_FLAG_LABELS.items():
+    for name, m in LEGACY_FLAG_LABELS.items():
         exprs[name] = _nan_text(dec.label(enc.col(name), m))
     for c, e in category_exprs(predictions, state, on_empty="first").items():
         exprs[c] = _nan_text(e)
-    for amount, (m, s) in REFERENCE_SCALER.items():
+    for amount, (m, s) in LEGACY_SCALER.items():
         z = f"{amount}_log_scaled"
         if z in cols:
             v = dec.round_half_even(dec.inverse_value(enc.col(z), m, s, "exp"), 2)
             exprs[amount] = _number_text(v)
     for name, e in percent_exprs().items():
         exprs[name] = _number_text(e)
-    return predictions.select(*[exprs[c].alias(c) for c in REFERENCE_COLUMNS if c in exprs])
+    return predictions.select(*[exprs[c].alias(c) for c in LEGACY_COLUMNS if c in exprs])

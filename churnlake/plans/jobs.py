@@ -250,10 +250,10 @@ def export_gold_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reference_variant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original all-text decoding with its fixed constants and labels."""
+    """The legacy all-text decoding with its fixed constants and labels."""
     ensure_utc(spark)
     state = FeatureState.from_frames(tb.read_table(spark, data_dir, tb.CATEGORY_LEVELS))
-    return gold.reference_gold(_scored(spark, data_dir), state, datetime.now(timezone.utc))
+    return gold.legacy_gold(_scored(spark, data_dir), state, datetime.now(timezone.utc))
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -685,7 +685,7 @@ def produce_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_reference_variant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RAW transformed batch by batch (daily event-time windows) as the original job did."""
+    """RAW transformed batch by batch (daily event-time windows) as the legacy job did."""
     ensure_utc(spark)
     return variant.per_batch_transform(tb.read_table(spark, data_dir, tb.RAW), batch_seconds=86_400)
 

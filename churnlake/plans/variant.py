@@ -1,6 +1,6 @@
-"""The original per-batch transform, kept for parity checks.
+"""The legacy per-batch transform, kept for parity checks.
 
-The original job ran every few minutes on the rows newer than its mark, and
+The legacy job ran every few minutes on the rows newer than its mark, and
 refitted everything on that batch: it discovered the category values present
 in the batch, took approximate medians (1% rank error) and sample deviations
 of the batch, and its missing-level indicators were always 0.  Here each
@@ -10,7 +10,7 @@ grouped aggregates joined back on the batch key.
 
 Indicator columns are named ``<column>_<value>`` from the values discovered
 in any batch; in a batch where a value was not discovered the indicator is
-NULL, as the original append stored it.
+NULL, as the legacy append stored it.
 """
 
 from __future__ import annotations
