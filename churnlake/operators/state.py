@@ -3,13 +3,14 @@
 Training, scoring and decoding share one state so that they agree.  The
 state is small (one row per category level and one per scaled feature) and
 is stored in two tables with the layouts of ``category_levels`` and
-``feature_stats``.  Fitting takes two aggregate passes over the data -- the
-medians first, then the moments of the imputed and logged values -- and only
-those few numbers reach the driver.  Applying it is one projection.
+``feature_stats``.  Fitting is one aggregate pass over the data (the moments
+of imputed values are derived from the non-NULL moments and the median), and
+only those few numbers reach the driver.  Applying it is one projection.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,14 +67,13 @@ def median_expr(c: Column, name: str, method: str) -> Column:
     """Median of the non-NULL values.
 
     ``lower``: the smallest value with at least half the values at or below it
-    (``percentile_disc``).  ``interpolated``: the mean of the two middle values
+    (``percentile_disc``, over the column ``name``; NaN counts as missing).  ``interpolated``: the mean of the two middle values
     for an even count.  ``approx``: within a 1% rank error, in one sketch.
     """
     d = c.cast("double")
     if method == "lower":
-        return F.percentile_disc(d, 0.5) if hasattr(F, "percentile_disc") else F.expr(
-            f"percentile_disc(0.5) within group (order by cast(`{name}` as double))"
-        )
+        v = f"CAST(`{name}` AS DOUBLE)"
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN isnan({v}) THEN NULL ELSE {v} END)")
     if method == "interpolated":
         return F.median(d)
     if method == "approx":
@@ -148,9 +148,7 @@ class FeatureState:
         """Fit medians and moments on ``df``; discover the vocabulary unless given."""
         if levels is None:
             levels = discover_levels(df)
-        medians = fit_medians(df, numerics, median)
-        stats = fit_moments(df, amounts, numerics, medians, ddof)
-        return cls(levels, stats)
+        return cls(levels, fit_stats(df, amounts, numerics, median, ddof))
 
     # ------------------------------------------------------------- accessors
     def indicator_columns(self) -> list[str]:
@@ -233,33 +231,45 @@ def transformed_value(s: Stat | str, median: float | None = None, transform: str
     return enc.impute(enc.col(name), median)
 
 
-def fit_medians(df: DataFrame, numerics: list[str], method: str) -> dict[str, float | None]:
-    """Medians of the plain numerics in one aggregate pass."""
-    if not numerics:
-        return {}
-    row = df.agg(*[median_expr(enc.col(n), n, method).alias(n) for n in numerics]).collect()[0]
-    return {n: (None if row[n] is None else float(row[n])) for n in numerics}
-
+def fit_stats(df: DataFrame, amounts: list[str], numerics: list[str], method: str, ddof: int) -> list[Stat]:
+    """Medians and moments in one aggregate pass.
 
-def fit_moments(df: DataFrame, amounts: list[str], numerics: list[str], medians: dict[str, float | None],
-                ddof: int) -> list[Stat]:
-    """Mean and deviation of the logged amounts and imputed numerics, one pass."""
+    The moments of an imputed column follow from its non-NULL count, mean
+    and population variance and the median that fills the n0 NULLs:
+    mean = (n1 * mean1 + n0 * m) / n and
+    M2 = n1 * var1 + n1 * (mean1 - mean)^2 + n0 * (m - mean)^2,
+    the pairwise combination of two groups' moments, so imputation needs no
+    second pass over the data.
+    """
     std_fn = F.stddev_samp if ddof == 1 else F.stddev_pop
-    specs = [(a, "log1p", None) for a in amounts] + [(n, "identity", medians.get(n)) for n in numerics]
-    aggs = []
-    for name, transform, med in specs:
-        v = transformed_value(name, med, transform)
-        aggs += [F.avg(v).alias(f"m_{name}"), std_fn(v).alias(f"s_{name}")]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for a in amounts:
+        v = enc.log_amount(enc.col(a))
+        aggs += [F.avg(v).alias(f"m_{a}"), std_fn(v).alias(f"s_{a}")]
+    for c in numerics:
+        d = enc.col(c).cast("double")
+        d = F.when(~F.isnan(d), d)
+        aggs += [median_expr(enc.col(c), c, method).alias(f"med_{c}"), F.count(d).alias(f"n_{c}"),
+                 F.avg(d).alias(f"a_{c}"), F.var_pop(d).alias(f"v_{c}")]
     row = df.agg(*aggs).collect()[0]
+    n = int(row["_n"])
     stats = []
-    for name, transform, med in specs:
-        mean = row[f"m_{name}"]
-        std = row[f"s_{name}"]
-        suffix = "_log_scaled" if transform == "log1p" else "_scaled"
-        stats.append(
-            Stat(name, name + suffix, transform,
-                 None if transform == "log1p" else (0.0 if med is None else med),
-                 0.0 if mean is None else float(mean),
-                 0.0 if std is None or std != std else float(std), ddof)
-        )
+    for a in amounts:
+        mean, std = row[f"m_{a}"], row[f"s_{a}"]
+        stats.append(Stat(a, f"{a}_log_scaled", "log1p", None, 0.0 if mean is None else float(mean),
+                          0.0 if std is None or std != std else float(std), ddof))
+    for c in numerics:
+        med = 0.0 if row[f"med_{c}"] is None else float(row[f"med_{c}"])
+        n1 = int(row[f"n_{c}"])
+        n0 = n - n1
+        mean1 = float(row[f"a_{c}"]) if n1 else 0.0
+        var1 = float(row[f"v_{c}"]) if n1 else 0.0
+        if n == 0:
+            mean, std = 0.0, 0.0
+        else:
+            mean = (n1 * mean1 + n0 * med) / n
+            m2 = n1 * var1 + n1 * (mean1 - mean) ** 2 + n0 * (med - mean) ** 2
+            denom = n - ddof
+            std = math.sqrt(max(m2, 0.0) / denom) if denom > 0 else 0.0
+        stats.append(Stat(c, f"{c}_scaled", "identity", med, mean, std, ddof))
     return stats
