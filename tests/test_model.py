@@ -62,3 +62,29 @@ def test_nested_search_first_candidate_equals_a_plain_fit(spark, sf0001):
     assert abs(nested[5] - plain) < 1e-12
     assert 0.0 <= nested[8] <= 1.0
     assert mdl.components([100, 200, 500, 1000, 1500]) == [100, 100, 300, 500, 500]
+
+
+def test_risk_reports_follow_their_laws(spark, sf001):
+    jobs._fit_and_save(spark, sf001, grid=[(10, 4)], search=False)
+    ranking = jobs.customer_risk_ranking(spark, sf001)
+    rows = ranking.collect()
+    assert rows and len({r["customer_id"] for r in rows}) == len(rows)
+    by_city = {}
+    for r in rows:
+        by_city.setdefault(r["city"], []).append((r["rank"], r["churn_probability"]))
+    for ranks in by_city.values():
+        ranks.sort()
+        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+    customers = spark.read.parquet(f"{sf001}/telecom_customers.parquet")
+    active = customers.where("customer_status IS NULL OR customer_status <> 'Churned'").select("customer_id")
+    assert ranking.join(active, "customer_id", "left_anti").count() == 0
+
+    risk = jobs.event_churn_risk(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/customer_events_raw.parquet")
+    assert risk.count() == raw.count()
+    assert risk.where("churn_probability <> churn_probability_class_1").count() == 0
+    assert risk.where("churn_probability_class_1 < 0 OR churn_probability_class_1 > 100").count() == 0
+    assert risk.where(F.abs(F.col("churn_probability_class_0") + F.col("churn_probability_class_1") - 100) > 0.011).count() == 0
+    clean = raw.where("gender = 'Male'").select("event_id")
+    assert risk.join(clean, "event_id").where("gender <> 'Male'").count() == 0
