@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from churnlake.llm.storage import pinned
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")).first()
-    return row["n"], row["x"]
+def _only_stars(edges: DataFrame) -> bool:
+    """True when every node is either a centre or has exactly one neighbour, a centre."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("outer"), F.lit(0).alias("centre"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("outer").alias("outer"), F.max("centre").alias("centre")).where("outer + centre > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,17 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = pinned(
         edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
-    state = _fingerprint(current)
-    while state[0]:
+    while not _only_stars(current):
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        following = pinned(small.distinct(), "edges")
-        new_state = _fingerprint(following)
-        if new_state == state:
-            break
-        current, state = following, new_state
+        current = pinned(small.distinct(), "edges")
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)

@@ -24,7 +24,7 @@ from churnlake.llm.shingles import mix, set_key, shingle_set
 from churnlake.llm.storage import pinned
 
 BANDS, ORDERS_PER_BAND = 32, 4
-PIVOTS_PER_ROUND = 12
+PIVOTS_PER_ROUND = 1000
 SLICE_ROWS = 2000
 
 _ORDERS = np.random.default_rng(77).integers(1, 2**63, BANDS * ORDERS_PER_BAND, dtype=np.uint64) | np.uint64(1)
@@ -67,32 +67,68 @@ class _Pivots:
     """The shingle sets of a region's pivots, compared with one set at a time."""
 
     def __init__(self) -> None:
-        self.nodes: list[bytes] = []
-        self.sets: list[np.ndarray] = []
-        self.universe = None
+        self.nodes: dict[bytes, int] = {}
+        self.groups: list[int] = []
+        self.blocks: list[list[np.ndarray]] = [[]]
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
+        self.sizes = None
 
     def add(self, node: bytes, shingles: np.ndarray) -> None:
-        if node not in self.nodes:
-            self.nodes.append(node)
-            self.sets.append(shingles)
-            self.universe = None
+        if node in self.nodes:
+            return
+        self.groups.append(len(self.nodes))
+        self.nodes[node] = len(self.nodes)
+        if len(self.blocks[-1]) >= 64 or sum(map(len, self.blocks[-1])) > 1_000_000:
+            self.blocks.append([])
+        self.blocks[-1].append(shingles)
 
     def common(self, shingles: np.ndarray) -> np.ndarray:
-        if self.universe is None:
-            self.universe, place = np.unique(np.concatenate(self.sets), return_inverse=True)
-            self.owners = np.zeros((len(self.universe), len(self.sets)), np.int32)
-            self.owners[place, np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])] = 1
-            self.sizes = np.array([len(s) for s in self.sets])
-        at = np.searchsorted(self.universe, shingles)
-        at[at == len(self.universe)] = 0
-        return self.owners[at[self.universe[at] == shingles]].sum(axis=0)
+        """How many shingles each pivot shares with the given set."""
+        if self.sizes is None:
+            self.sizes = np.array([len(s) for block in self.blocks for s in block])
+            for block in self.blocks:
+                universe, place = np.unique(np.concatenate(block), return_inverse=True)
+                owners = np.zeros((len(universe), len(block)), np.uint8)
+                owners[place, np.repeat(np.arange(len(block)), [len(s) for s in block])] = 1
+                self.tables.append((universe, owners))
+        counts = []
+        for universe, owners in self.tables:
+            at = np.searchsorted(universe, shingles)
+            at[at == len(universe)] = 0
+            counts.append(owners[at[universe[at] == shingles]].sum(axis=0, dtype=np.int64))
+        return np.concatenate(counts)
+
+    def group(self, i: int) -> int:
+        while self.groups[i] != i:
+            self.groups[i] = i = self.groups[self.groups[i]]
+        return i
+
+    def join(self, linked: np.ndarray) -> None:
+        """Note that these pivots belong to one group, as all are linked to one set."""
+        roots = {self.group(int(i)) for i in linked}
+        lowest = min(roots)
+        for root in roots:
+            self.groups[root] = lowest
+
+    def merged(self) -> list[tuple[bytes, bytes]]:
+        names = list(self.nodes)
+        return [(name, names[self.group(i)]) for i, name in enumerate(names) if self.group(i) != i]
 
 
 def _compare(width: int, percent: int):
-    """Distances and links of every member to its region's pivots; rows come sorted, pivots first."""
+    """Compare every member with its region's pivots; rows come sorted, pivots first.
+
+    A member linked to several pivots puts these into one group, so one link per
+    member and one per merged pivot tell all that the comparisons found.
+    """
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.binary(), pa.float64(), pa.binary(), pa.bool_())
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["region", "node", "distance", "linked", "was_pivot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, pivots = None, _Pivots()
+        place, pivots = (None, None), _Pivots()
         for batch in batches:
             out = []
             columns = [batch.column(c).to_pylist() for c in ("region", "slice", "member", "node", "text")]
@@ -101,6 +137,7 @@ def _compare(width: int, percent: int):
                 if set_key(shingles) != node:  # a repeated doc_id brought another text
                     continue
                 if (region, part) != place:
+                    out += [(place[0], a, 0.0, b, True) for a, b in pivots.merged()]
                     place, pivots = (region, part), _Pivots()
                 if not member:
                     pivots.add(node, shingles)
@@ -109,16 +146,30 @@ def _compare(width: int, percent: int):
                     continue
                 common = pivots.common(shingles)
                 union = pivots.sizes + len(shingles) - common
-                linked = [pivots.nodes[i] for i in np.flatnonzero(100 * common >= percent * union) if pivots.nodes[i] != node]
-                out.append((region, node, float(1 - (common / union).max()), linked, node in pivots.nodes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 5, (pa.binary(), pa.binary(), pa.float64(), pa.list_(pa.binary()), pa.bool_()))],
-                names=["region", "node", "distance", "linked", "was_pivot"],
-            )
+                linked = np.flatnonzero(100 * common >= percent * union)
+                if len(linked):
+                    pivots.join(linked)
+                out.append((region, node, float(1 - (common / union).max()), list(pivots.nodes)[linked[0]] if len(linked) else None, node in pivots.nodes))
+            yield batch_of(out)
+        yield batch_of([(place[0], a, 0.0, b, True) for a, b in pivots.merged()])
 
     return run
 
 
+def _regions(sets: DataFrame) -> DataFrame:
+    """(region, node) for all sets that share a name, by the lowest short key among them.
+
+    A region whose own lowest set also lies in a lower region is merged into
+    that one, which saves comparing a large family many times over.
+    """
+    short = F.conv(F.substring(F.hex("node"), 1, 15), 16, 10).cast("long")
+    named = sets.select("node", short.alias("short"), F.explode("names").alias("name"))
+    shared = named.groupBy("name").agg(F.min("short").alias("region"), F.max("short").alias("last")).where("region < last")
+    found = pinned(named.join(shared, "name").select("region", "short", "node").distinct(), "shared-names")
+    lower = found.groupBy(F.col("short").alias("region")).agg(F.min("region").alias("lower"))
+    return found.join(lower, "region").select(F.col("lower").alias("region"), "node").distinct()
+
+
 def _choose_pivots(members: DataFrame, turn: int) -> DataFrame:
     """Mark the next pivots of every region among the sets outside its largest group.
 
@@ -150,10 +201,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = pinned(source.mapInArrow(_describe(width), "doc_id long, n_shingles long, node binary, names array<long>"), "shingle-sets")
     sets = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("names").alias("names"))
-    named = sets.select("node", F.explode("names").alias("name"))
-    shared = named.groupBy("name").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region < last")
-    members = pinned(named.join(shared, "name").select("region", "node").distinct().withColumn("component", F.col("node")), "regions")
-    first_ids = sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("doc_id"))
+    members = pinned(_regions(sets).withColumn("component", F.col("node")), "regions")
+    needed = members.select("node").distinct().join(sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("doc_id")), "node")
+    texts = pinned(source.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text").join(needed, "doc_id").select("node", "text"), "texts")
     edges, turn = None, 0
     while not members.isEmpty():
         chosen = _choose_pivots(members, turn)
@@ -161,15 +211,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         rows = chosen.select("region", "node", F.lit(True).alias("member"), F.pmod(F.xxhash64("node"), F.col("slices")).cast("int").alias("slice")).union(
             chosen.where("pivot").select("region", "node", F.lit(False), F.explode(parts))
         )
-        texts = source.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text").join(members.select("node").distinct().join(first_ids, "node"), "doc_id")
-        placed = rows.join(texts.select("node", "text"), "node").repartition("region", "slice").sortWithinPartitions("region", "slice", "member", "node")
+        placed = rows.join(texts, "node").repartition("region", "slice").sortWithinPartitions("region", "slice", "member", "node")
         compared = pinned(
             placed.select("region", "slice", "member", "node", "text").mapInArrow(
-                _compare(width, percent), "region binary, node binary, distance double, linked array<binary>, was_pivot boolean"
+                _compare(width, percent), "region long, node binary, distance double, linked binary, was_pivot boolean"
             ),
             "distances",
         )
-        links = compared.select(F.col("node").alias("a"), F.explode("linked").alias("b"))
+        links = compared.where("linked is not null").select(F.col("node").alias("a"), F.col("linked").alias("b"))
         edges = links if edges is None else edges.union(links)
         labels = connected_components(edges)
         edges = labels.select(F.col("node").alias("a"), F.col("root").alias("b"))
