@@ -69,6 +69,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 0.5, seed: int = 0) -> LanguageModel:
     """Fit on (language, distinct buckets, their shares of the text); every fifth example calibrates."""
     languages = sorted({e[0] for e in examples})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     layer, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))

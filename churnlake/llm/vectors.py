@@ -21,6 +21,7 @@ from churnlake.llm.storage import pinned
 
 PIVOTS = 128
 PIVOT_SAMPLE = 2000
+MAX_PIVOT_COSINE = 0.6
 NEAREST = 5
 SHARED = 3
 BLOCK_ROWS = 512
@@ -40,23 +41,19 @@ def _unit(values: list | None) -> np.ndarray | None:
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> np.ndarray:
     """At most ``pivots`` well spread unit vectors out of ``sample`` rows drawn by hash.
 
-    Each next pivot is the drawn vector farthest from those chosen, so that a
-    crowd of similar vectors does not get pivots it cannot tell apart.
+    A drawn vector near a chosen one is passed over, so that a crowd of similar
+    vectors does not get pivots it cannot tell apart.
     """
     drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding"), "vec_id").limit(sample).collect()
     units = [u for u in (_unit(r.embedding) for r in drawn) if u is not None]
     if not units:
         return np.zeros((0, 0))
     width = max({len(u) for u in units}, key=lambda w: (sum(len(u) == w for u in units), w))
-    points = np.unique(np.array([u for u in units if len(u) == width]), axis=0)
+    points = np.array([u for u in units if len(u) == width])
     chosen = [0]
-    closest = points @ points[0]
-    while len(chosen) < min(pivots, len(points)):
-        following = int(closest.argmin())
-        if closest[following] > 0.999:
-            break
-        chosen.append(following)
-        closest = np.maximum(closest, points @ points[following])
+    for i in range(1, len(points)):
+        if len(chosen) < pivots and (points[chosen] @ points[i]).max() < MAX_PIVOT_COSINE:
+            chosen.append(i)
     return points[chosen]
 
 

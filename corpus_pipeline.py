@@ -15,7 +15,9 @@ from churnlake.llm import corpus, jaccard, language, mixing, sharding, templates
 from churnlake.llm.storage import pinned
 from churnlake.sources.tables import read_table
 
-ROW = F.struct("*").alias("row")
+def whole_row() -> Column:
+    """All columns of a document as one, safe from clashing names."""
+    return F.struct("*").alias("row")
 
 
 def row_key() -> Column:
@@ -28,14 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.fit_language_model(docs.where(~corpus.held_out(F.col("doc_id"))))
     keyed = docs.select(row_key().alias("doc_id"), "text")
     rejected = language.identify_languages(keyed, model).where("rejected").select(F.col("doc_id").alias("key")).distinct()
-    return docs.select(row_key().alias("key"), ROW).join(rejected, "key", "left_anti").select("row.*")
+    return docs.select(row_key().alias("key"), whole_row()).join(rejected, "key", "left_anti").select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of repeated rows."""
     groups = jaccard.near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), width=5, percent=80)
     chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    found = docs.select(row_key().alias("key"), F.col("doc_id").alias("id"), ROW).join(chosen, "key", "left_semi")
+    found = docs.select(row_key().alias("key"), F.col("doc_id").alias("id"), whole_row()).join(chosen, "key", "left_semi")
     return found.dropDuplicates(["key", "id"]).select("row.*")
 
 
@@ -43,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop the documents that hold a benchmark item, verbatim or re-parameterised."""
     keyed = docs.select(row_key().alias("doc_id"), "text")
     leaks = templates.benchmark_leaks(keyed, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("key")).distinct()
-    return docs.select(row_key().alias("key"), ROW).join(leaks, "key", "left_anti").select("row.*")
+    return docs.select(row_key().alias("key"), whole_row()).join(leaks, "key", "left_anti").select("row.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     passes = taken.groupBy(F.col("doc_id").alias("key")).agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("passes"))
     draw = F.pmod(F.xxhash64("key", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     copies = F.greatest(F.floor(F.col("passes") + draw), F.lit(1))
-    rows = docs.select(row_key().alias("key"), ROW).join(passes, "key")
+    rows = docs.select(row_key().alias("key"), whole_row()).join(passes, "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select("row.*")
 
 
