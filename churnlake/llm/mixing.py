@@ -82,7 +82,8 @@ def mix_sources(
         .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
     )
     quotas = pinned(quotas, "quotas")
-    chunks = quotas.where("slots > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / CHUNK)))).repartition("source_key", "chunk")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # fixed, as the few rows here grow many times over
+    chunks = quotas.where("slots > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / CHUNK)))).repartition(tasks, "source_key", "chunk")
     slots = chunks.withColumn("slot", F.explode(F.sequence(F.col("chunk") * CHUNK, F.least((F.col("chunk") + 1) * CHUNK, "slots") - 1)))
     output = permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.lit(seed))
     drawn = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_key"))
@@ -94,7 +95,7 @@ def mix_sources(
     pieces = pieces.withColumn("first_word", begin - F.col("start")).withColumn("n_words", end - begin)
     pieces = pieces.withColumn("block", F.when(F.col("size") > 0, F.col("block")))
     return (
-        pieces.join(slots, ["source_key", "block"], "left")
+        pieces.join(slots.hint("merge"), ["source_key", "block"], "left")
         .join(quotas.select("source_key", "source_size", "target"), "source_key")
         .select(
             "doc_id", "source", F.col("start_row").alias("row"), "size", "source_size", "target", "first_word", "n_words",
