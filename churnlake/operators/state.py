@@ -134,7 +134,7 @@ class FeatureState:
         check_levels(levels)
         stats = []
         if stats_df is not None:
-            for r in stats_df.limit(1000).collect():
+            for r in stats_df.collect():
                 stats.append(
                     Stat(r["feature"], r["output_column"], r["transform"],
                          None if r["median"] is None else float(r["median"]),

@@ -9,8 +9,10 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,8 @@ def _saved_state(spark: SparkSession, data_dir: str) -> FeatureState:
 
 
 def _dir_key(data_dir: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
+    """A folder name of its own for every data path."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -363,11 +366,8 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("monthly_charge").alias("n"),
         F.percentile_approx("monthly_charge", QUANTILES, 10_000).alias("values"),
     )
-    return q.select(
-        "contract",
-        F.explode(F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("values").alias("value"))).alias("z"),
-        "n",
-    ).select("contract", F.col("z.q").alias("q"), "n", F.col("z.value").cast("decimal(10,2)").alias("value"))
+    each = q.select("contract", "n", "values", F.posexplode(F.array(*[F.lit(x) for x in QUANTILES])).alias("i", "q"))
+    return each.select("contract", "q", "n", F.get("values", F.col("i")).cast("decimal(10,2)").alias("value"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,59 +492,58 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.fit_state_table(tb.read_table(spark, data_dir, tb.CUSTOMERS))
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, grid=None, search: bool = True) -> str:
-    """Tune the forest on the extract, refit the best candidate on all rows, save it.
+def compare_churn_models(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator] | None = None) -> DataFrame:
+    """Fold AUC of the named kinds of model; the best is refitted on all rows and saved for scoring."""
+    return _train(spark, data_dir, candidates or mdl.default_candidates(), search=True)
 
-    With ``search=False`` the first candidate of ``grid`` is fitted directly,
-    without cross-validation (its CV AUC is then unknown).
-    """
-    path = _model_dir(spark, data_dir)
+
+def fit_churn_model(spark: SparkSession, data_dir: str, name: str, estimator: Estimator) -> None:
+    """Fit one model on the training set, without cross-validation, and save it for scoring."""
+    _train(spark, data_dir, {name: estimator}, search=False)
+
+
+def _train(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator], search: bool) -> DataFrame | None:
     customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
     state = feat.fit_training_state(customers, _levels(spark, data_dir))
     labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
     frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
     try:
-        if search:
-            results = mdl.tune(frame, grid or mdl.GRID)
-            results = spark.createDataFrame(results.collect(), results.schema)
-        else:
-            n, leaf = (grid or mdl.GRID)[0]
-            results = spark.createDataFrame([(n, leaf, None, True)], mdl.TUNING_SCHEMA)
-        best = results.where("is_best").collect()[0]
-        final = mdl.fit_final(frame, best["num_trees"], best["min_rows_per_leaf"])
-        counts = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(mdl.LABEL).alias("c")).collect()[0]
+        results = mdl.compare(frame, candidates) if search else None
+        best = results.where("is_best").first().asDict() if search else {"model": next(iter(candidates))}
+        counts = frame.agg(F.count("*").alias("n"), F.sum(mdl.LABEL).alias("c")).first()
+        classifier = candidates[best["model"]].fit(frame)
     finally:
         frame.unpersist()
-    summary = {"training_rows": int(counts["n"]), "churned_rows": int(counts["c"] or 0),
-               "num_trees": int(best["num_trees"]), "min_rows_per_leaf": int(best["min_rows_per_leaf"]),
-               "cv_auc": float(best["mean_auc"]) if best["mean_auc"] is not None else None}
-    mdl.ChurnModel(final, state, summary).save(spark, path)
-    results.coalesce(1).write.mode("overwrite").parquet(f"{path}/tuning")
-    return path
-
-
-def _ensure_model(spark: SparkSession, data_dir: str) -> str:
-    path = _model_dir(spark, data_dir)
-    if not tb.table_exists(spark, f"{path}/summary"):
-        _fit_and_save(spark, data_dir)
-    return path
+    summary = {"model": best["model"], "training_rows": counts["n"], "churned_rows": int(counts["c"] or 0), "cv_auc": best.get("mean_auc")}
+    mdl.ChurnModel(classifier, state, summary).save(spark, _model_dir(spark, data_dir))
+    return results
 
 
-def tune_churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean five-fold ROC AUC of every grid candidate; the best is refitted and saved."""
-    return spark.read.parquet(f"{_ensure_model(spark, data_dir)}/tuning")
+def _load_model(spark: SparkSession, data_dir: str) -> mdl.ChurnModel:
+    """The saved model; raises when none was saved for this data folder."""
+    return mdl.ChurnModel.load(spark, _model_dir(spark, data_dir))
 
 
-def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's summary: rows, churners, chosen parameters and CV AUC."""
-    path = _ensure_model(spark, data_dir)
-    return spark.read.parquet(f"{path}/summary").select(
-        F.col("training_rows").cast("long"), F.col("churned_rows").cast("long"),
-        F.col("num_trees").cast("int"), F.col("min_rows_per_leaf").cast("int"), F.col("cv_auc").cast("double"))
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the saved forest's splits."""
+    rows = mdl.feature_importance(_load_model(spark, data_dir))
+    return spark.createDataFrame(rows, "position int, feature string, importance double, rank int")
 
 
-def _load_model(spark: SparkSession, data_dir: str) -> mdl.ChurnModel:
-    return mdl.ChurnModel.load(spark, _ensure_model(spark, data_dir))
+def preview_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved model would change the stored predictions, per contract and stored class."""
+    ensure_utc(spark)
+    model = _load_model(spark, data_dir)
+    raw = tb.read_table(spark, data_dir, tb.RAW)
+    feats = model.state.transform(raw, before=[spec.EVENT_ID], after=[F.col("contract").alias("_contract")])
+    new = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "_contract"]).select(
+        spec.EVENT_ID, F.col("_contract").alias("contract"), F.col("churn_probability_class_1").alias("new"))
+    old = tb.read_table(spark, data_dir, tb.SCORED).select(
+        spec.EVENT_ID, F.col("churn_prediction").alias("old_prediction"), F.col("churn_probability_class_1").alias("old"))
+    return new.join(old, spec.EVENT_ID, "left").groupBy("contract", "old_prediction").agg(
+        F.count("*").alias("events"), F.count_if(F.col("new") > 0.5).alias("new_churners"),
+        F.avg("old").alias("mean_old_probability"), F.avg("new").alias("mean_new_probability"),
+        F.avg(F.abs(F.col("new") - F.col("old"))).alias("mean_abs_change"))
 
 
 def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
@@ -557,7 +556,7 @@ def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
     keyed = raw.join(ids, spec.EVENT_ID)
     feats = model.state.transform(keyed, before=[spec.EVENT_ID, "row_id"],
                                   after=[F.col(spec.EVENT_TIME).alias("uploaded_date")])
-    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"], source=raw)
+    scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"])
     return scored.select(spec.EVENT_ID, "uploaded_date", *model.state.feature_columns(), *spec.PREDICTION_COLUMNS)
 
 
@@ -580,9 +579,9 @@ def score_new_events(spark: SparkSession, raw: DataFrame, model: mdl.ChurnModel,
     new = raw if mark is None else inc.after_mark(raw, mark)
     if new.isEmpty():
         return spark.createDataFrame([], _predictions(raw.limit(0), model).schema)
-    out = _predictions(new, model)
-    sinks.append_table(out, target)
-    return out
+    sinks.append_table(_predictions(new, model), target)
+    written = spark.read.parquet(target)
+    return written if mark is None else inc.after_mark(written, mark, "uploaded_date")
 
 
 def event_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,7 +596,8 @@ def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 active customers per city by predicted churn probability."""
     model = _load_model(spark, data_dir)
     scan = tb.read_table(spark, data_dir, tb.CUSTOMERS)
-    customers = feat.training_rows(scan)
+    cleaned = [c for c in scan.columns if c not in (spec.CUSTOMER_ID, "city")]  # id and city are reported as stored
+    customers = tb.clean_missing_text(scan, spec.TRAINING_MISSING_TOKENS, cleaned)
     active = customers.where(~F.col(spec.LABEL_SOURCE).eqNullSafe(F.lit(spec.CHURNED)))
     # One row per customer: the largest tenure wins, a row hash breaks ties repeatably.
     cols = active.columns
@@ -606,7 +606,7 @@ def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = active.groupBy(spec.CUSTOMER_ID).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), pick).alias("r"))
     latest = latest.select("r.*")
     feats = model.state.transform(latest, before=[spec.CUSTOMER_ID, "city"])
-    scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"], source=scan)
+    scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"])
     ranked = mdl.rank_within_groups(scored.select("city", spec.CUSTOMER_ID, "churn_probability_class_1"),
                                     "city", "churn_probability_class_1", spec.CUSTOMER_ID, k=10)
     return ranked.select("city", "rank", spec.CUSTOMER_ID,
@@ -658,7 +658,8 @@ def load_new_features(spark: SparkSession, raw: DataFrame, state: FeatureState,
     if new.isEmpty():
         return out.limit(0)
     sinks.append_table(out, target)
-    return out
+    written = spark.read.parquet(target)
+    return written if mark is None else inc.after_mark(written, mark)
 
 
 # ------------------------------------------------------- synthetic and variants

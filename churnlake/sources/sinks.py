@@ -23,12 +23,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path``, creating it when absent.
 
-    Columns are matched by name; an existing table's column order wins.
+    Columns are matched by name; an existing table's column order wins.  Raises
+    when the column sets differ, so that no column is lost or left empty.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
         existing = spark.read.parquet(path).columns
-        df = df.select(*[f"`{c}`" for c in existing if c in df.columns])
+        if set(existing) != set(df.columns):
+            raise ValueError(f"columns differ from {path}: {sorted(set(existing) ^ set(df.columns))}")
+        df = df.select(*[f"`{c}`" for c in existing])
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)

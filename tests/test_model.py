@@ -1,71 +1,61 @@
-"""Forest training, saving, loading and scoring laws.
-
-The search itself is exercised on a one-candidate grid; the full grid is the
-same code path with twenty candidates.
-"""
+"""Model comparison, saving, loading and scoring laws."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from churnlake.operators.evaluation import auc_of_counts
 from churnlake.plans import jobs
 from churnlake.plans import model as mdl
 
 
-def test_train_save_load_score(spark, sf001):
-    path = jobs._fit_and_save(spark, sf001, grid=[(20, 4)])
-    summary = jobs.train_churn_model(spark, sf001).collect()[0]
+def test_compare_save_load_score(spark, sf001):
+    candidates = {"stump": mdl.forest(1, 1), "forest": mdl.forest(20, 6, 4)}
+    results = {r.model: r for r in jobs.compare_churn_models(spark, sf001, candidates).collect()}
     customers = spark.read.parquet(f"{sf001}/telecom_customers.parquet")
-    assert summary["training_rows"] == customers.count()
-    assert summary["churned_rows"] == customers.where("customer_status = 'Churned'").count()
-    assert (summary["num_trees"], summary["min_rows_per_leaf"]) == (20, 4)
-    assert summary["cv_auc"] > 0.65
-    tuning = jobs.tune_churn_forest(spark, sf001).collect()
-    assert len(tuning) == 1 and tuning[0]["is_best"]
+    assert all(0 <= r.min_auc <= r.mean_auc <= r.max_auc <= 1 and r.rows == customers.count() for r in results.values())
+    assert results["forest"].is_best and not results["stump"].is_best and results["forest"].mean_auc > 0.65
 
+    model = jobs._load_model(spark, sf001)
+    assert model.summary["model"] == "forest" and model.classifier.getNumTrees == 20
+    assert model.summary["churned_rows"] == customers.where("customer_status = 'Churned'").count()
     scored = jobs.score_events_full(spark, sf001)
     raw = spark.read.parquet(f"{sf001}/customer_events_raw.parquet")
-    assert scored.count() == raw.count()
     laws = scored.agg(
         F.max(F.abs(F.col("churn_probability_class_0") + F.col("churn_probability_class_1") - 1)).alias("sum_err"),
         F.count_if(F.col("churn_prediction") != (F.col("churn_probability_class_1") > 0.5).cast("int")).alias("bad_class"),
         F.min("row_id").alias("lo"), F.max("row_id").alias("hi"), F.countDistinct("row_id").alias("ids"),
-    ).collect()[0]
+    ).first()
     assert laws["sum_err"] < 1e-9 and laws["bad_class"] == 0
     assert (laws["lo"], laws["hi"], laws["ids"]) == (0, raw.count() - 1, raw.count())
+    again = jobs._predictions(raw, model).select("event_id", F.col("churn_probability_class_1").alias("p2"))
+    assert scored.join(again, "event_id").where(F.col("churn_probability_class_1") != F.col("p2")).count() == 0
+
+    importance = jobs.forest_feature_importance(spark, sf001).collect()
+    assert len(importance) == 42 and abs(sum(r.importance for r in importance) - 1) < 1e-6
+    assert sorted(r["rank"] for r in importance) == list(range(1, 43)) and min(r.importance for r in importance) >= 0
+    preview = jobs.preview_rescoring(spark, sf001).collect()
+    assert sum(r.events for r in preview) == raw.count()
 
-    reloaded = mdl.ChurnModel.load(spark, path)
-    again = jobs._predictions(raw, reloaded).select("event_id", F.col("churn_probability_class_1").alias("p2"))
-    diff = scored.join(again, "event_id").where(F.col("churn_probability_class_1") != F.col("p2")).count()
-    assert diff == 0
+    target = jobs._out(spark, sf001, "incremental_predictions")
+    early, late = raw.where("event_id % 2 = 0"), raw
+    jobs.score_new_events(spark, early, model, target)
+    mark = early.agg(F.max("event_timestamp")).first()[0]
+    added = jobs.score_new_events(spark, late, model, target)
+    assert added.count() == late.where(F.col("event_timestamp") > F.lit(mark)).count()
 
 
-def test_missing_model_fails_loudly(spark, tmp_path):
-    import pytest
+def test_scoring_without_a_saved_model_fails(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
-        mdl.ChurnModel.load(spark, str(tmp_path / "absent"))
+        jobs.score_events_full(spark, str(tmp_path))
 
 
-def test_nested_search_first_candidate_equals_a_plain_fit(spark, sf0001):
-    from churnlake import spec
-    from churnlake.plans import features as feat
-    from churnlake.functions import encoding as enc
-    customers = spark.read.parquet(f"{sf0001}/telecom_customers.parquet")
-    state = feat.fit_training_state(customers, jobs._levels(spark, sf0001))
-    labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
-    frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
-    try:
-        plain = mdl.fold_auc(frame, 0, 5, 2)
-        models = [mdl.forest(size, 2, seed=mdl.SEED + i).fit(frame.where(F.col("fold") != 0))
-                  for i, size in enumerate(mdl.components([5, 8]))]
-        nested = mdl.nested_fold_aucs(frame, 0, 2, [5, 8], models)
-    finally:
-        frame.unpersist()
-    assert abs(nested[5] - plain) < 1e-12
-    assert 0.0 <= nested[8] <= 1.0
-    assert mdl.components([100, 200, 500, 1000, 1500]) == [100, 100, 300, 500, 500]
+def test_auc_of_very_many_pairs_does_not_overflow(spark):
+    counts = spark.createDataFrame([(0.1, 0, 4_000_000_000), (0.9, 4_000_000_000, 0)], "score double, pos long, neg long")
+    assert auc_of_counts(counts).first().auc == 1.0
 
 
 def test_risk_reports_follow_their_laws(spark, sf001):
-    jobs._fit_and_save(spark, sf001, grid=[(10, 4)], search=False)
+    jobs.fit_churn_model(spark, sf001, "forest", mdl.forest(10, 6, 4))
     ranking = jobs.customer_risk_ranking(spark, sf001)
     rows = ranking.collect()
     assert rows and len({r["customer_id"] for r in rows}) == len(rows)
