@@ -535,7 +535,7 @@ def preview_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     model = _load_model(spark, data_dir)
     raw = tb.read_table(spark, data_dir, tb.RAW)
-    feats = model.state.transform(raw, before=[spec.EVENT_ID], after=[F.col("contract").alias("_contract")])
+    feats = model.state.transform(_spread(raw, spec.EVENT_ID), before=[spec.EVENT_ID], after=[F.col("contract").alias("_contract")])
     new = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "_contract"]).select(
         spec.EVENT_ID, F.col("_contract").alias("contract"), F.col("churn_probability_class_1").alias("new"))
     old = tb.read_table(spark, data_dir, tb.SCORED).select(
@@ -546,6 +546,11 @@ def preview_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("new") - F.col("old"))).alias("mean_abs_change"))
 
 
+def _spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows by ``key`` to a fixed number of tasks, as a classifier costs far more per row than the row's size tells."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
     """Prediction rows for RAW events: ids, features, row ids from 0, class and probabilities.
 
@@ -553,7 +558,7 @@ def _predictions(raw: DataFrame, model: mdl.ChurnModel) -> DataFrame:
     joined back, so the forest is applied once, in the final pass.
     """
     ids = inc.event_row_ids(raw.select(spec.EVENT_ID, spec.EVENT_TIME), start=0).select(spec.EVENT_ID, "row_id")
-    keyed = raw.join(ids, spec.EVENT_ID)
+    keyed = _spread(raw, spec.EVENT_ID).join(_spread(ids, spec.EVENT_ID), spec.EVENT_ID)
     feats = model.state.transform(keyed, before=[spec.EVENT_ID, "row_id"],
                                   after=[F.col(spec.EVENT_TIME).alias("uploaded_date")])
     scored = mdl.score_features(feats, model, keep=[spec.EVENT_ID, "uploaded_date", "row_id"])
@@ -603,7 +608,7 @@ def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = active.columns
     pick = F.struct(F.col("tenure_in_months").isNotNull(), F.col("tenure_in_months"),
                     F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
-    latest = active.groupBy(spec.CUSTOMER_ID).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), pick).alias("r"))
+    latest = _spread(active, spec.CUSTOMER_ID).groupBy(spec.CUSTOMER_ID).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), pick).alias("r"))
     latest = latest.select("r.*")
     feats = model.state.transform(latest, before=[spec.CUSTOMER_ID, "city"])
     scored = mdl.score_features(feats, model, keep=[spec.CUSTOMER_ID, "city"])
