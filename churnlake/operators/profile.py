@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from churnlake import spec
 from churnlake.functions import encoding as enc
 from churnlake.functions import text as tx
-from churnlake.operators.state import median_expr
+from churnlake.operators.sequence import sum_before
 
 
 def _stack(df: DataFrame, columns: Sequence[str], value: callable, value_name: str = "value") -> DataFrame:
@@ -67,19 +67,27 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str] = spec.CATEGORIES)
 
 
 def column_medians_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lower and interpolated medians of each column's non-NULL values."""
-    aggs = []
-    for c in columns:
-        d = enc.col(c).cast("double")
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(d).alias("non_null"),
-                median_expr(enc.col(c), c, "lower").cast("double").alias("median_lower"),
-                F.median(d).cast("double").alias("median_interpolated"),
-            )
-        )
-    return df.agg(F.array(*aggs).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")
+    """Lower and interpolated medians of each column's non-NULL values.
+
+    Equal values are counted first; the middle ranks are then found with a
+    prefix sum over the distinct values, so no task holds all of them.
+    """
+    counted = _stack(df, columns, lambda c: enc.col(c).cast("double")).where(F.col("value").isNotNull()).groupBy(
+        "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = sum_before(counted, [F.col("column_name").asc(), F.col("value").asc()], "n", "before", reuse_input=True)
+    totals = placed.groupBy("column_name").agg(F.min("before").alias("start"), F.sum("n").alias("non_null"))
+    below = F.col("before") - F.col("start")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((below < rank) & (rank <= below + F.col("n")), F.col("value")))
+
+    middle = placed.join(totals, "column_name").groupBy("column_name", "non_null").agg(
+        value_at(F.ceil(F.col("non_null") / 2)).alias("lower"), value_at(F.floor(F.col("non_null") / 2) + 1).alias("upper"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(middle, "column_name", "left").select(
+        "column_name", F.coalesce("non_null", F.lit(0)).alias("non_null"), F.col("lower").alias("median_lower"),
+        ((F.col("lower") + F.col("upper")) / 2).alias("median_interpolated"),
+    )
 
 
 def column_medians_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -193,8 +201,3 @@ def share_difference(customers: DataFrame, events: DataFrame, columns: Sequence[
         se.alias("share_events"),
         (se - sc).alias("difference"),
     )
-
-
-def grouped_counts(df: DataFrame, keys: list[Column], extra: list[Column] | None = None) -> DataFrame:
-    """Row counts per key, with optional extra aggregates."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *(extra or []))

@@ -39,9 +39,9 @@ def _ranged(df: DataFrame, keys: Sequence[Column], buckets: int | None,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = buckets or range_count(df)
     source = df.persist() if reuse_input else df
     try:
+        n = buckets or range_count(source)
         return source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True), n
     finally:
         if reuse_input:
@@ -76,36 +76,20 @@ def ranks_within(df: DataFrame, group: str, order: Sequence[Column], name: str =
     """1-based rank of each row inside its ``group`` value under ``order``.
 
     Groups may be arbitrarily large: a group spanning several ranges is
-    numbered across them.  ``group`` must have few distinct values (classes),
-    since one offset per (range, group) is collected.
+    numbered across them, by a table with one row per range and group.
     """
     g = F.col(group)
-    ranged, n_parts = _ranged(df, [g.asc_nulls_first(), *order], buckets)
-    counts = ranged.groupBy(F.spark_partition_id().alias("b"), g.alias("g")).count().collect()
-    if len(counts) > 100_000:
-        raise ValueError("too many (range, group) pairs for ranks_within")
-    per = {}
-    for r in counts:
-        per.setdefault(r["g"], {})[r["b"]] = r["count"]
-    groups = sorted(per, key=lambda v: (v is not None, v))
-    # rows of earlier ranges in the same group, minus rows of earlier groups in the same range
-    entries = []
-    for b in range(n_parts):
-        before_in_range = 0
-        for gv in groups:
-            prior = sum(cnt for bb, cnt in per[gv].items() if bb < b)
-            entries.append((b, gv, prior - before_in_range))
-            before_in_range += per[gv].get(b, 0)
-    keyed = F.create_map(*[x for b, gv, off in entries if gv is not None
-                           for x in (F.lit(f"{b}|{gv}"), F.lit(off).cast("long"))]) if any(
-        gv is not None for _, gv, _ in entries) else None
-    null_offsets = {b: off for b, gv, off in entries if gv is None}
-    key = F.concat_ws("|", F.spark_partition_id().cast("string"), g.cast("string"))
-    null_off = F.element_at(
-        F.array(*[F.lit(null_offsets.get(b, 0)).cast("long") for b in range(n_parts)]), F.spark_partition_id() + 1
+    ranged, _ = _ranged(df, [g.asc_nulls_first(), *order], buckets)
+    placed = ranged.withColumn("_range", F.spark_partition_id()).withColumn("_at", _local_index())
+    pieces = placed.groupBy("_range", g.alias("_group")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        F.col("_range").alias("_piece"), "_group",
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
     )
-    off = F.when(g.isNull(), null_off).otherwise(F.element_at(keyed, key) if keyed is not None else F.lit(0))
-    return ranged.withColumn(name, off + _local_index() + 1)
+    own = (F.col("_range") == F.col("_piece")) & g.eqNullSafe(F.col("_group"))
+    return (placed.join(offsets, own).withColumn(name, F.col("_at") + F.col("_offset") + 1)
+            .drop("_range", "_at", "_piece", "_group", "_offset"))
 
 
 def prior_max(df: DataFrame, order_key: str, value: str, name: str = "prior_max",

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from churnlake import spec
 from churnlake.functions import encoding as enc
 
-# A vocabulary larger than this is not a category column; refuse to collect it.
+# A vocabulary larger than this is not a category column; the default bound on what is collected.
 MAX_LEVELS = 10_000
 
 LEVELS_SCHEMA = T.StructType(
@@ -81,16 +81,17 @@ def median_expr(c: Column, name: str, method: str) -> Column:
     raise ValueError(f"unknown median method {method}")
 
 
-def discover_levels(df: DataFrame, columns: list[str] = spec.CATEGORIES) -> list[Level]:
+def discover_levels(df: DataFrame, columns: list[str] = spec.CATEGORIES, max_levels: int = MAX_LEVELS) -> list[Level]:
     """Distinct values of each category column, NULL included, sorted by code
-    point with NULL last.  Refuses vocabularies larger than MAX_LEVELS."""
+    point with NULL last.  Raises when there are more than ``max_levels`` of
+    them, since every level becomes a feature column."""
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), enc.col(c).cast("string").alias("level"))
                             for c in columns])).alias("v")
     ).select("v.*").distinct()
-    rows = stacked.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"category vocabulary exceeds {MAX_LEVELS} levels")
+    rows = stacked.limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"category vocabulary exceeds {max_levels} levels")
     levels = []
     for c in columns:
         values = sorted({r["level"] for r in rows if r["column_name"] == c and r["level"] is not None})
@@ -121,11 +122,11 @@ class FeatureState:
 
     # ----------------------------------------------------------------- build
     @classmethod
-    def from_frames(cls, levels_df: DataFrame, stats_df: DataFrame | None = None) -> FeatureState:
-        """Load a saved state from its two small tables."""
-        lv = levels_df.select("column_name", "level", "position", "indicator").limit(MAX_LEVELS + 1).collect()
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"category vocabulary exceeds {MAX_LEVELS} levels")
+    def from_frames(cls, levels_df: DataFrame, stats_df: DataFrame | None = None, max_levels: int = MAX_LEVELS) -> FeatureState:
+        """Load a saved state from its two small tables; raises above ``max_levels`` levels."""
+        lv = levels_df.select("column_name", "level", "position", "indicator").limit(max_levels + 1).collect()
+        if len(lv) > max_levels:
+            raise ValueError(f"category vocabulary exceeds {max_levels} levels")
         order = {c: i for i, c in enumerate(spec.CATEGORIES)}
         levels = sorted(
             {Level(r["column_name"], r["level"], int(r["position"]), r["indicator"]) for r in lv},

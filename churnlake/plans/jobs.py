@@ -24,7 +24,6 @@ from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
 from churnlake.operators import sampling
-from churnlake.operators import sequence as seq
 from churnlake.operators.state import FeatureState
 from churnlake.plans import features as feat
 from churnlake.plans import gold

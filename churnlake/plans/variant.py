@@ -41,20 +41,27 @@ def _indicator_names(pairs: list[tuple[str, str | None]]) -> dict[tuple[str, str
 
 
 def _join_on_batch(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Left join on the batch key, NULL batch matching NULL batch."""
+    """Left join on the batch key, NULL batch matching NULL batch.
+
+    ``right`` has one row per batch, so it is broadcast and a busy day is not
+    gathered in one task.
+    """
     r = right.withColumnRenamed(BATCH, "_b")
-    return left.join(r, F.col(BATCH).eqNullSafe(F.col("_b")), "left").drop("_b")
+    return left.join(F.broadcast(r), F.col(BATCH).eqNullSafe(F.col("_b")), "left").drop("_b")
+
 
+def per_batch_transform(raw: DataFrame, batch_seconds: int = 86_400, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Every RAW row transformed with the statistics of its own batch.
 
-def per_batch_transform(raw: DataFrame, batch_seconds: int = 86_400) -> DataFrame:
-    """Every RAW row transformed with the statistics of its own batch."""
+    Raises when there are more than ``max_levels`` category values.
+    """
     keyed = raw.withColumn(BATCH, batch_key(spec.EVENT_TIME, batch_seconds))
     present = keyed.select(
         BATCH, F.explode(F.array(*[F.struct(F.lit(c).alias("c"), enc.col(c).alias("v")) for c in spec.CATEGORIES])).alias("p")
     ).select(BATCH, "p.c", "p.v").distinct()
-    vocab = present.select("c", "v").distinct().limit(MAX_LEVELS + 1).collect()
-    if len(vocab) > MAX_LEVELS:
-        raise ValueError(f"category vocabulary exceeds {MAX_LEVELS} levels")
+    vocab = present.select("c", "v").distinct().limit(max_levels + 1).collect()
+    if len(vocab) > max_levels:
+        raise ValueError(f"category vocabulary exceeds {max_levels} levels")
     order = {c: i for i, c in enumerate(spec.CATEGORIES)}
     pairs = sorted({(r["c"], r["v"]) for r in vocab}, key=lambda p: (order[p[0]], p[1] is None, p[1] or ""))
     names = _indicator_names(pairs)

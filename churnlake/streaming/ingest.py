@@ -69,17 +69,22 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 def unseen_messages(batch: DataFrame, batch_id: int, keys_root: str) -> DataFrame:
     """The batch without in-batch copies and without keys that earlier batches recorded.
 
-    Earlier keys are first narrowed to the batch's own topic partitions and
-    offset ranges (one row per topic partition, broadcast), so the anti-join
-    works on keys that could match rather than on the whole history.
+    Earlier keys are first narrowed to the batch's own offsets, by literals that
+    reach the Parquet scan and skip the files of older offsets, then to the range
+    of each topic partition (one row each, collected and broadcast).
     """
     spark = batch.sparkSession
     distinct = ing.distinct_messages(batch)
     if not table_exists(spark, keys_root):
         return distinct
-    bounds = distinct.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    seen = (spark.read.parquet(keys_root).where(F.col("batch_id") < batch_id)
-            .join(F.broadcast(bounds), ["topic", "partition"])
+    per_partition = distinct.where(F.col("offset").isNotNull()).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    ranges = per_partition.collect()
+    if not ranges:
+        return distinct
+    lowest, highest = min(r["_lo"] for r in ranges), max(r["_hi"] for r in ranges)
+    seen = (spark.read.parquet(keys_root).where((F.col("batch_id") < batch_id) & F.col("offset").between(lowest, highest))
+            .join(F.broadcast(spark.createDataFrame(ranges, per_partition.schema)), ["topic", "partition"])
             .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
             .select(*ing.MESSAGE_KEY))
     return distinct.join(seen, ing.MESSAGE_KEY, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnlake.operators import evaluation, sampling
+from churnlake.operators.profile import column_medians_exact
 from churnlake.operators.sequence import dense_row_numbers, prior_max, ranks_within, sum_before
 from churnlake.plans.model import rank_within_groups
 
@@ -95,3 +96,16 @@ def test_resampled_shares_stay_within_bounds(spark, odd):
         assert set(got) <= set(src)
         for v, p in src.items():
             assert abs(got.get(v, 0.0) - p) <= 4 * (p * (1 - p) / n) ** 0.5 + 1 / n
+
+
+def test_ranks_within_number_null_groups_too(spark):
+    df = spark.range(500).select("id", F.when(F.col("id") % 5 > 0, F.col("id") % 5 % 2).alias("g"))
+    got = {r["id"]: r["rank"] for r in ranks_within(df, "g", [F.col("id").asc()], buckets=7).collect()}
+    want = {r["id"]: r["rk"] for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("id")).alias("rk")).collect()}
+    assert got == want
+
+
+def test_exact_medians_of_even_odd_and_missing_values(spark):
+    df = spark.createDataFrame([(20, 1.0, None), (30, 1.0, None), (40, 1.0, None), (60, None, None), (None, None, None)], "a int, b double, c int")
+    got = {r["column_name"]: tuple(r)[1:] for r in column_medians_exact(df, ["a", "b", "c"]).collect()}
+    assert got == {"a": (4, 30.0, 35.0), "b": (3, 1.0, 1.0), "c": (0, None, None)}
