@@ -9,9 +9,12 @@ earlier rule's match is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,21 +108,28 @@ class LicenseScanner:
         """Number of words, base phrases as (first word, label), and rule matches as (first word, end word, label, confidence)."""
         words = (text or b"").translate(_WORDS).split()
         line = b" " + b" ".join(words) + b" "
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
         base = []
         for phrase, label in PHRASES.items():
             sought = b" " + phrase.encode() + b" "
             at = line.find(sought)
             while at >= 0:
-                base.append((line.count(b" ", 0, at), label))
+                base.append((int(np.searchsorted(spaces, at)), label))
                 at = line.find(sought, at + 1)
         present = {k for k in self.keywords if k in line}
         taken: list[tuple[int, int, str, float]] = []
+        starts, reach = [], []  # of the spans taken so far: where each begins, and how far it and those before it go
         for rule in self.rules if present else ():
             if rule.keyword in present:
+                fresh = []
                 for match in rule.pattern.finditer(line):
-                    if not any(a <= match.start() and match.end() <= b for a, b, _, _ in taken):
-                        taken.append((match.start(), match.end(), rule.label, rule.confidence))
-        spans = [(line.count(b" ", 0, a), line.count(b" ", 0, b), label, sure) for a, b, label, sure in taken]
+                    before = bisect_right(starts, match.start())
+                    if not before or reach[before - 1] < match.end():
+                        fresh.append((match.start(), match.end(), rule.label, rule.confidence))
+                if fresh:
+                    taken = sorted(taken + fresh)
+                    starts, reach = [t[0] for t in taken], list(accumulate((t[1] for t in taken), max))
+        spans = [(int(np.searchsorted(spaces, a)), int(np.searchsorted(spaces, b)), label, sure) for a, b, label, sure in taken]
         return len(words), sorted(base), sorted(spans)
 
 
