@@ -5,6 +5,10 @@ placeholders.  Windows of the resulting templates are looked up in a hash
 table of the benchmark's windows.  The values behind the placeholders must then
 agree: wherever the benchmark item repeats a value, the document must repeat
 its own counterpart.
+
+Names are told by their capital, which a text in capitals or small letters does
+not show.  Every text is therefore compared by two templates: one with
+placeholders for names, one that keeps them as words in small letters.
 """
 
 from __future__ import annotations
@@ -50,8 +54,20 @@ def _token_spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return raw, edges[::2], edges[1::2]
 
 
+def _small_letters(text: bytes) -> bytes:
+    """The text in small letters, byte for byte in place; a letter whose small form has another length stays."""
+    if text.isascii():
+        return text.lower()
+    letters = text.decode("utf-8", "surrogateescape")
+    low = letters.lower().encode("utf-8", "surrogateescape")
+    if len(low) == len(text):
+        return low
+    pairs = ((c.encode("utf-8", "surrogateescape"), c.lower().encode("utf-8", "surrogateescape")) for c in letters)
+    return b"".join(small if len(small) == len(letter) else letter for letter, small in pairs)
+
+
 def _hash_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    low = np.frombuffer(text.lower(), np.uint8)
+    low = np.frombuffer(_small_letters(text), np.uint8)
     powers, inverses = _power_tables(len(low) + 1)
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[low] * powers[:-1], out=sums[1:])
@@ -66,13 +82,14 @@ def _hash_word(word: str) -> int:
 _UNIT_HASHES = np.sort(np.array([_hash_word(u) for u in UNITS], np.uint64))
 
 
-def canonical(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Template codes and original word hashes of a text, one of each per token."""
+def canonical(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template codes with names as placeholders, codes with names as words, and word hashes; one of each per token."""
+    none = np.empty(0, np.uint64)
     if not text:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return none, none, none
     raw, starts, ends = _token_spans(text)
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return none, none, none
     words = _hash_spans(text, starts, ends)
     codes = words.copy()
     number = _DIGIT[raw[starts]]
@@ -82,14 +99,13 @@ def canonical(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     stops = np.concatenate(([0], np.cumsum(_STOP[raw])))
     inner = np.zeros(len(starts), bool)
     inner[1:] = stops[starts[1:]] == stops[ends[:-1]]
-    codes[title & inner] = _NAME
     at = np.minimum(np.searchsorted(_UNIT_HASHES, words), len(_UNIT_HASHES) - 1)
     unit = _UNIT_HASHES[at] == words
     unit[1:] &= number[:-1]
     unit[0] = False
     codes[unit] = _UNIT
     codes[number] = _NUMBER
-    return codes, words
+    return np.where(title & inner & ~unit & ~number, _NAME, codes), codes, words
 
 
 def _windows(codes: np.ndarray, width: int) -> np.ndarray:
@@ -108,42 +124,43 @@ class TemplateIndex:
         self.items = []
         by_width = defaultdict(list)
         for item_id, text in items:
-            codes, words = canonical(text)
-            width = min(WINDOW, len(codes))
+            *templates, words = canonical(text)
+            width = min(WINDOW, len(words))
             if width < 5:
                 continue
-            literal = (codes > 100).astype(int)
-            usable = np.flatnonzero(np.convolve(literal, np.ones(width, int), "valid") >= MIN_LITERALS)
-            if len(usable):
-                by_width[width].append((_windows(codes, width)[usable], usable, len(self.items)))
-                self.items.append((item_id, codes, words, len(usable)))
+            for kind, codes in enumerate(templates):
+                literal = (codes > 100).astype(int)
+                usable = np.flatnonzero(np.convolve(literal, np.ones(width, int), "valid") >= MIN_LITERALS)
+                if len(usable):
+                    by_width[kind, width].append((_windows(codes, width)[usable], usable, len(self.items)))
+                    self.items.append((item_id, codes, words, len(usable)))
         self.tables = {}
-        for width, found in by_width.items():
+        for place, found in by_width.items():
             hashes = np.concatenate([f[0] for f in found])
             order = np.argsort(hashes, kind="stable")
             filled = np.zeros(1 << 20, bool)
             filled[hashes >> np.uint64(44)] = True
             owner = np.concatenate([np.full(len(f[1]), f[2]) for f in found])
-            self.tables[width] = (hashes[order], owner[order], np.concatenate([f[1] for f in found])[order], filled)
+            self.tables[place] = (hashes[order], owner[order], np.concatenate([f[1] for f in found])[order], filled)
 
     def leaks(self, text: bytes | None) -> list[tuple[int, int, float, bool]]:
         """(item_id, matched windows, share of the item's windows, re-parameterised) per item found."""
-        codes, words = canonical(text)
+        *templates, words = canonical(text)
         hits = defaultdict(set)
-        for width, (hashes, owners, places, filled) in self.tables.items():
-            windows = _windows(codes, width)
+        for (kind, width), (hashes, owners, places, filled) in self.tables.items():
+            windows = _windows(templates[kind], width)
             maybe = np.flatnonzero(filled[windows >> np.uint64(44)])
             low, high = np.searchsorted(hashes, windows[maybe]), np.searchsorted(hashes, windows[maybe], "right")
             for at in np.flatnonzero(high > low):
                 for k in range(low[at], high[at]):
                     hits[int(owners[k])].add((int(maybe[at]), int(places[k])))
-        found = []
-        for owner, pairs in hits.items():
+        found = {}
+        for owner, pairs in hits.items():  # an item is listed once for each kind of template; the better match counts
             item_id, item_codes, item_words, total = self.items[owner]
             agreed, changed = self._consistent(pairs, words, item_codes, item_words)
-            if agreed:
-                found.append((item_id, agreed, agreed / total, changed))
-        return found
+            if agreed and (item_id not in found or agreed / total > found[item_id][2]):
+                found[item_id] = (item_id, agreed, agreed / total, changed)
+        return list(found.values())
 
     @staticmethod
     def _consistent(pairs: set[tuple[int, int]], words: np.ndarray, item_codes: np.ndarray, item_words: np.ndarray) -> tuple[int, bool]:

@@ -98,3 +98,19 @@ def test_benchmark_leaks_verbatim_and_with_other_values(spark, documents):
     assert not got[1].reparameterised and got[2].reparameterised
     assert 8 not in got or got[8].coverage < 1  # two equal speeds became different ones
     assert templates.benchmark_leaks(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_leaks_in_any_letter_case():
+    # Made-up question; capitals hide which words are names.
+    item = "Señor Ibáñez y la niña Zoë Émile cuentan 12 árboles; después él planta 30 más en la peña."
+    index = templates.TemplateIndex([(1, item.encode())])
+    for text in (item, item.upper(), item.lower(), f"İ ẞ {item.upper()}"):
+        assert [(leak[0], leak[2]) for leak in index.leaks(text.encode())] == [(1, 1.0)]
+    assert index.leaks("La niña planta 30 árboles en la peña y después cuentan 12 más.".encode()) == []
+
+
+def test_license_spans_inside_earlier_ones_are_left_out():
+    scanner = licenses.LicenseScanner()
+    words, base, spans = scanner.scan(b"Released under the MIT License. " * 3000)
+    assert words == 15000 and base == [(5 * i + 3, "mit") for i in range(3000)]
+    assert [s[:3] for s in spans] == [(5 * i, 5 * i + 5, "mit") for i in range(3000)]
