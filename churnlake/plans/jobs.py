@@ -24,7 +24,8 @@ from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
 from churnlake.operators import sampling
-from churnlake.operators.state import FeatureState
+from churnlake.operators.state import FeatureState, Level
+from churnlake.plans import customers as cust
 from churnlake.plans import features as feat
 from churnlake.plans import gold
 from churnlake.plans import incremental as inc
@@ -174,12 +175,15 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.missing_value_profile(tb.read_table(spark, data_dir, tb.CUSTOMERS))
 
 
-def flag_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, category and status values the exact-match encoders turn into 0."""
-    levels = _levels(spark, data_dir)
-    allowed = prof.allowed_values(
+def _allowed_values(levels: list[Level]) -> dict[str, list[str]]:
+    return prof.allowed_values(
         {c: [lv.level for lv in levels if lv.column_name == c and lv.level is not None] for c in spec.CATEGORIES}
     )
+
+
+def flag_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag, category and status values the exact-match encoders turn into 0."""
+    allowed = _allowed_values(_levels(spark, data_dir))
     cols = list(allowed)
     customers = tb.clean_missing_text(tb.read_table(spark, data_dir, tb.CUSTOMERS, cols), spec.TRAINING_MISSING_TOKENS)
     raw = tb.read_table(spark, data_dir, tb.RAW, cols)
@@ -473,6 +477,28 @@ def duplicate_event_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return dup.repeated_snapshots(tb.read_table(spark, data_dir, tb.RAW), spec.EVENT_ID)
 
 
+# ---------------------------------------------------------------- customers
+def _master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.customer_master(tb.read_table(spark, data_dir, tb.CUSTOMERS), _allowed_values(_levels(spark, data_dir)))
+
+
+def build_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per customer; the customer master table is overwritten."""
+    path = _out(spark, data_dir, "customer_master")
+    sinks.overwrite_table(_master(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def churn_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still there after each tenure, per contract."""
+    return cust.survival_curves(_master(spark, data_dir))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of similar customers and how much each churns."""
+    return cust.segments(build_customer_master(spark, data_dir), _levels(spark, data_dir))
+
+
 # -------------------------------------------------------------------- model
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
     return workspace_path(spark, "models", _dir_key(data_dir), "churn_forest")
@@ -712,3 +738,8 @@ def score_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-score mean, deviation and tail share of RAW under the saved scaling."""
     return rep.feature_drift(tb.read_table(spark, data_dir, tb.RAW), _saved_state(spark, data_dir))
+
+
+def audit_scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, whether stored predictions were made from what their RAW events say."""
+    return rep.audit_features(tb.read_table(spark, data_dir, tb.RAW), _scored(spark, data_dir), _saved_state(spark, data_dir))

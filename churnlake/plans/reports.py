@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnlake import spec
 from churnlake.functions import decoding as dec
 from churnlake.functions import encoding as enc
+from churnlake.functions import vectors as vec
 from churnlake.operators.state import FeatureState
 from churnlake.plans.gold import category_exprs
 
@@ -223,3 +224,20 @@ def feature_drift(raw: DataFrame, state: FeatureState) -> DataFrame:
             F.avg((F.abs(z) > 3).cast("double")).alias("share_beyond_3"),
         ))
     return feats.agg(F.array(*aggs).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")
+
+
+def audit_features(raw: DataFrame, scored: DataFrame, state: FeatureState, tolerance: float = 1e-6) -> DataFrame:
+    """Per feature, how many stored values differ from what their RAW events give under the saved state.
+
+    Only events found in both tables count; without any, shares and differences are NULL.
+    """
+    names = state.feature_columns()
+    expected = state.transform(raw, before=[spec.EVENT_ID]).select(spec.EVENT_ID, vec.pack(names).alias("expected"))
+    pairs = scored.select(spec.EVENT_ID, vec.pack(names).alias("stored")).join(expected, spec.EVENT_ID)
+    found = []
+    for i, name in enumerate(names):
+        gap = F.abs(F.get("stored", F.lit(i)) - F.get("expected", F.lit(i)))
+        found.append(F.struct(F.lit(name).alias("feature"), F.count_if(gap > tolerance).alias("mismatches"), F.max(F.when(gap > tolerance, gap)).alias("largest")))
+    each = pairs.agg(F.count("*").alias("pairs"), F.array(*found).alias("_all")).select("pairs", F.explode("_all").alias("_one")).select("pairs", "_one.*")
+    return each.select("feature", "pairs", "mismatches", F.try_divide("mismatches", "pairs").alias("mismatch_share"),
+                       F.when(F.col("pairs") > 0, F.coalesce("largest", F.lit(0.0))).alias("max_difference"))
