@@ -1,13 +1,11 @@
 """Exact near-duplicate groups by Jaccard similarity of word shingles.
 
-A metric-space join.  Random orders of all shingles name, for every distinct
-shingle set, a few reference sets (pivots) that are likely to be near; each
-pivot with the sets that named it is a region.  Inside a region true Jaccard
-distances to several pivots are computed.  Two similar sets cannot differ by
-more than ``2 r`` in their distance to any region's pivot, so a set stays only
-in regions whose pivot is at most ``2 r`` farther than its nearest one.  Regions
-that still hold sets of different groups are joined again around new pivots,
-until none is left.
+Random orders of all shingles name, for every distinct shingle set, a few
+regions; similar sets almost surely share one.  Inside a region all sets are
+compared with reference sets of that region (pivots) by their true Jaccard
+similarity.  A set leaves a region only when it was a pivot there, as it has then
+met all others.  Regions that still hold sets of different groups are joined
+again around new pivots, until none is left.
 """
 
 from __future__ import annotations
@@ -123,9 +121,9 @@ def _compare(width: int, percent: int):
     """
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.binary(), pa.float64(), pa.binary(), pa.bool_())
-        columns = zip(*rows) if rows else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["region", "node", "distance", "linked", "was_pivot"])
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.bool_())
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["region", "node", "linked", "was_pivot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, pivots = (None, None), _Pivots()
@@ -137,7 +135,7 @@ def _compare(width: int, percent: int):
                 if set_key(shingles) != node:  # a repeated doc_id brought another text
                     continue
                 if (region, part) != place:
-                    out += [(place[0], a, 0.0, b, True) for a, b in pivots.merged()]
+                    out += [(place[0], a, b, True) for a, b in pivots.merged()]
                     place, pivots = (region, part), _Pivots()
                 if not member:
                     pivots.add(node, shingles)
@@ -149,9 +147,9 @@ def _compare(width: int, percent: int):
                 linked = np.flatnonzero(100 * common >= percent * union)
                 if len(linked):
                     pivots.join(linked)
-                out.append((region, node, float(1 - (common / union).max()), list(pivots.nodes)[linked[0]] if len(linked) else None, node in pivots.nodes))
+                out.append((region, node, list(pivots.nodes)[linked[0]] if len(linked) else None, node in pivots.nodes))
             yield batch_of(out)
-        yield batch_of([(place[0], a, 0.0, b, True) for a, b in pivots.merged()])
+        yield batch_of([(place[0], a, b, True) for a, b in pivots.merged()])
 
     return run
 
@@ -197,7 +195,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts are one set; rows that share a doc_id are judged by their own text;
     rows with a NULL doc_id take part and give no id of their own.
     """
-    radius = 1 - percent / 100
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = pinned(source.mapInArrow(_describe(width), "doc_id long, n_shingles long, node binary, names array<long>"), "shingle-sets")
     sets = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("names").alias("names"))
@@ -214,16 +211,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         placed = rows.join(texts, "node").repartition("region", "slice").sortWithinPartitions("region", "slice", "member", "node")
         compared = pinned(
             placed.select("region", "slice", "member", "node", "text").mapInArrow(
-                _compare(width, percent), "region long, node binary, distance double, linked binary, was_pivot boolean"
+                _compare(width, percent), "region long, node binary, linked binary, was_pivot boolean"
             ),
-            "distances",
+            "comparisons",
         )
         links = compared.where("linked is not null").select(F.col("node").alias("a"), F.col("linked").alias("b"))
         edges = links if edges is None else edges.union(links)
         labels = connected_components(edges)
         edges = labels.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        nearest = compared.groupBy("node").agg(F.min("distance").alias("nearest"))
-        remaining = compared.where("not was_pivot").join(nearest, "node").where(F.col("distance") <= F.col("nearest") + 2 * radius)
+        remaining = compared.where("not was_pivot")
         labelled = remaining.select("region", "node").distinct().join(labels, "node", "left").select("region", "node", F.coalesce("root", "node").alias("component"))
         open_regions = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
         members = pinned(labelled.join(open_regions, "region"), "regions")

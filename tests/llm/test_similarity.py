@@ -53,6 +53,19 @@ def test_groups_equal_brute_force(documents, width, percent):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_copies_among_many_texts_of_one_template(documents):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(80)]
+    texts = []
+    for i in range(2000):
+        own = [f"o{i}x{k}" for k in range(40)]
+        texts += [" ".join(template + own), " ".join(template + own[:-5] + [f"c{i}x{k}" for k in range(5)])]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_ids_missing_ids_and_no_rows(documents):
     text = " ".join(f"a{i}" for i in range(40))
     rows = [(1, text), (1, "other words that are not near at all"), (None, text), (2, text), (2, text)]
