@@ -2,8 +2,9 @@
 
 Paragraphs give points for their length and commas to their parent and, halved,
 to the element above; link density discounts them.  The element with most points
-holds the article; its neighbours with comparable points belong to it.  What
-is boilerplate by its element or by its class is never read.
+holds the article; its neighbours with comparable points belong to it, also
+those around the elements it lies in, and so do the paragraphs and headings
+between them.  What is boilerplate by its element or by its class is never read.
 """
 
 from __future__ import annotations
@@ -32,14 +33,18 @@ BOILERPLATE = re.compile(
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
+_SENTENCE_ENDS = ".!?:…。！？؟।\"'”’»)"
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are text of their own, not parts of a page's layout.
+_PROSE = _HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
 
 
 class _Element:
-    __slots__ = ("name", "parent", "score", "blocks", "length", "linked", "order")
+    __slots__ = ("name", "parent", "score", "total", "length", "linked", "ended")
 
     def __init__(self, name: str, parent: _Element | None) -> None:
         self.name, self.parent = name, parent
-        self.score, self.length, self.linked = 0.0, 0, 0
+        self.score, self.total, self.length, self.linked, self.ended = 0.0, 0.0, 0, 0, False
 
 
 def _blocks(html: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
@@ -134,6 +139,38 @@ def _end_of(html: str, name: str, at: int) -> int:
     return len(html)
 
 
+def _reads_as_text(length: int, linked: int, ended: bool) -> bool:
+    """Whether text is prose by itself: long with few links, or a short sentence without any."""
+    return linked < length / 4 if length >= 80 else ended and not linked
+
+
+def _around(best: _Element, elements: list[_Element], enough: float) -> tuple[set[int], set[int]]:
+    """The elements beside ``best`` and beside those it lies in that belong to the article, and those it lies in.
+
+    The article reaches up to the highest element with another part of
+    comparable points, or to the parent of ``best``.
+    """
+    children: dict[int, list[_Element]] = {}
+    for element in elements:
+        if element.length and element.parent is not None:
+            children.setdefault(id(element.parent), []).append(element)
+    levels, top, branch = [], 1, best
+    while branch.parent is not None:
+        beside = [e for e in children[id(branch.parent)] if e is not branch]
+        levels.append((branch, beside))
+        if any(e.name not in _PROSE and e.total * (1 - e.linked / e.length) >= enough for e in beside):
+            top = len(levels)
+        branch = branch.parent
+    kept, holders = set(), set()
+    for branch, beside in levels[:top]:
+        holders.add(id(branch.parent))
+        for e in beside:
+            own = e.name in _PROSE or e.name == branch.name
+            if e.total * (1 - e.linked / e.length) >= enough or own and _reads_as_text(e.length, e.linked, e.ended or e.name in _HEADINGS):
+                kept.add(id(e))
+    return kept, holders
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by single spaces; empty for no text."""
     if not html:
@@ -149,20 +186,29 @@ def main_text(html: str | None) -> str:
                 element.score += points * share
                 element, share = element.parent, share / 2
         while holder is not None:
+            holder.total += points
             holder.length += len(text)
             holder.linked += linked
+            holder.ended = text[-1] in _SENTENCE_ENDS
             holder = holder.parent
     density = {id(e): 1 - e.linked / e.length for e in elements if e.length}
     best = max((e for e in elements if e.length), key=lambda e: e.score * density[id(e)])
     enough = best.score * density[id(best)] / 5
     parent = best.parent
-    kept = {id(best)} | {id(e) for e in elements if parent is not None and e.parent is parent and e.length and e.score * density[id(e)] >= enough}
-    while best.parent is not None and best.name != "article":  # an article is kept whole when the best element is a part of it
-        best = best.parent
-        if best.name == "article":
-            kept.add(id(best))
+    kept, holders = {id(best)}, set()
+    whole = best
+    while whole is not None and whole.name != "article":
+        whole = whole.parent
+    if whole is None:
+        around, holders = _around(best, elements, enough)
+        kept |= around
+    else:  # an article is kept whole when the best element is a part of it
+        kept |= {id(whole)} | {id(e) for e in elements if parent is not None and e.parent is parent and e.length and e.score * density[id(e)] >= enough}
     out = []
-    for holder, text, _ in blocks:
+    for holder, text, linked in blocks:
+        if id(holder) in holders and _reads_as_text(len(text), linked, text[-1] in _SENTENCE_ENDS):
+            out.append(text)
+            continue
         element = holder
         while element is not None and id(element) not in kept:
             element = element.parent

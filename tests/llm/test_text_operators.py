@@ -36,6 +36,17 @@ def test_article_text_without_boilerplate():
     assert len(article.main_text("<article><p>" + "word, " * 200000 + "</p></article>")) == 1199999
 
 
+def test_article_text_beside_the_best_element():
+    long = "A sentence of the body, with some commas, that goes on for a while. " * 4
+    body = f"<p>{long}</p>" * 5
+    text = " ".join([long.strip()] * 5)
+    links = "<div><a href=x>One more page to read</a> <a href=y>Another page to read</a></div>"
+    page = f"<body><h1>Site</h1><main><h1>Headline</h1><p>The lead.</p><div>{body}</div><p>The end.</p>{links}</main><p>Imprint.</p>"
+    assert article.main_text(page) == f"Headline The lead. {text} The end."
+    parts = "".join(f"<section><h2>Part {i}</h2><div>{body if i else f'<p>{long}</p>'}</div></section>" for i in range(3))
+    assert article.main_text(f"<body><div>{links}</div><main>{parts}</main>") == f"Part 0 {long.strip()} Part 1 {text} Part 2 {text}"
+
+
 def test_license_rules_and_phrases(documents):
     assert len(licenses.signature_rules()) > 200
     rows = [
