@@ -10,8 +10,10 @@ between them.  What is boilerplate by its element or by its class is never read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,12 +26,18 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in class, id or role that mark boilerplate.
+#: Names in class, id or role that mark boilerplate; a name counts as a whole, with the usual words of place and kind around it.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|disqus|replies|cookies?|consent|notices?|newsletter|subscribe|popup|modal|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|header|footer|masthead|related|share|sharing|social|widget|login|search|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:^|\s)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|entry|social|cookie|user)[_-])*"
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|disqus|replies|cookies?|consent|notices?|newsletter|subscribe|popup|modal|"
+    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|header|footer|masthead|related|share|sharing|social|widget|login|search|complementary|contentinfo)"
+    r"(?:[_-](?:area|banner|bar|block|box|buttons?|container|form|items?|left|links?|list|menu|notice|posts?|right|section|signup|slot|thread|top|unit|widget|wrapper|\d+))*(?=$|\s)",
     re.I,
 )
+#: Discussions may be longer than the article they belong to.
+_DISCUSSION = re.compile(r"comment|disqus|replies", re.I)
+#: Skipped elements that some pages put around everything.
+_WRAPPERS = frozenset("form header footer aside nav dialog menu".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
@@ -39,6 +47,29 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
 
 
+#: Scripts, comments and the like, or a stretch of text long enough for a paragraph.
+_STRETCH = re.compile(r"<(script|style|noscript|template|textarea|title|iframe)\b.*?</\1|<!--.*?-->|>([^<>]{40,})", re.S | re.I)
+#: Elements whose end tag may be left out: those that end them by starting, and those they lie in.
+_IMPLIED = {
+    "li": ("li", "ul|ol|menu"), "dd": ("dd|dt", "dl"), "dt": ("dd|dt", "dl"), "option": ("option|optgroup", "select|datalist"),
+    "td": ("td|th|tr|tbody|tfoot", "table"), "th": ("td|th|tr|tbody|tfoot", "table"), "tr": ("tr|tbody|tfoot", "table"),
+}
+_ENDS_P = "|".join(sorted(BLOCKS | SKIPPED & frozenset("nav header footer aside form dialog menu".split()) - {"p"}, key=len, reverse=True))
+_HEAD_END = re.compile(r"<(script|style|title|noscript|template)\b.*?</\1[^>]*>|<!--.*?-->|(</head[^>]*>)|(<(?!(?:meta|link|base|script|style|title|noscript|template)\b)[a-z])", re.S | re.I)
+
+
+class _Stretches:
+    """Where a page's long stretches of text are."""
+
+    def __init__(self, html: str) -> None:
+        found = [(m.start(2), len(m.group(2))) for m in _STRETCH.finditer(html) if m.group(2)]
+        self.starts = [at for at, _ in found]
+        self.sums = [0, *accumulate(n for _, n in found)]
+
+    def most_in(self, start: int, end: int) -> bool:
+        return 2 * (self.sums[bisect_left(self.starts, end)] - self.sums[bisect_left(self.starts, start)]) > self.sums[-1]
+
+
 class _Element:
     __slots__ = ("name", "parent", "score", "total", "length", "linked", "ended")
 
@@ -53,6 +84,7 @@ def _blocks(html: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]
     elements, blocks, stack = [root], [], [root]
     text: list[str] = []
     linked, in_link, at = 0, 0, 0
+    stretches = None
 
     def finish() -> None:
         nonlocal linked
@@ -91,12 +123,17 @@ def _blocks(html: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]
             close(name)
             continue
         attributes = token.group(3)
-        boilerplate = name not in ("html", "body", "article", "main") and any(BOILERPLATE.search(a or b or c) for a, b, c in _MARKS.findall(attributes))
-        if name in SKIPPED or boilerplate:
+        marks = [a or b or c for a, b, c in _MARKS.findall(attributes)] if name not in ("html", "body", "article", "main") else []
+        skipped, end = name in SKIPPED or any(map(BOILERPLATE.search, marks)), at
+        if skipped and name not in VOID and not attributes.endswith("/"):
+            end = _end_of(html, name, at)
+            if (name in _WRAPPERS or name not in SKIPPED) and not any(map(_DISCUSSION.search, marks)):
+                stretches = stretches or _Stretches(html)
+                skipped = not stretches.most_in(at, end)
+        if skipped:
             if name in BLOCKS or name in SKIPPED:
                 finish()
-            if name not in VOID and not attributes.endswith("/"):
-                at = _end_of(html, name, at)
+            at = end
             continue
         if name in BLOCKS:
             finish()
@@ -127,7 +164,24 @@ def _close_implied(stack: list[_Element], name: str) -> None:
 
 
 def _end_of(html: str, name: str, at: int) -> int:
-    """Where the element that starts before ``at`` ends, nested ones of its name included."""
+    """Where the element that starts before ``at`` ends, nested ones of its name included, by an end tag or by what implies it."""
+    if name == "head":
+        end = next((m for m in _HEAD_END.finditer(html, at) if m.group(2) or m.group(3)), None)
+        return len(html) if end is None else end.end() if end.group(2) else end.start()
+    if name == "p":
+        end = re.compile(rf"(</p\s*>)|</?(?:p|{_ENDS_P})(?=[\s/>])", re.I).search(html, at)
+        return len(html) if end is None else end.end() if end.group(1) else end.start()
+    if name in _IMPLIED:
+        enders, holders = _IMPLIED[name]
+        depth = 0
+        for tag in re.compile(rf"<(/?)(?:({holders})|({enders}))(?=[\s/>])[^>]*>?", re.I).finditer(html, at):
+            if tag.group(2):
+                depth += -1 if tag.group(1) else 1
+                if depth < 0:
+                    return tag.start()
+            elif not depth:
+                return tag.end() if tag.group(1) and tag.group(3).lower() == name else tag.start()
+        return len(html)
     if name in ("script", "style", "textarea", "title", "noscript", "template", "iframe"):
         end = re.compile(rf"</{name}[^>]*>?", re.I).search(html, at)
         return end.end() if end else len(html)

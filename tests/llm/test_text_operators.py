@@ -47,6 +47,18 @@ def test_article_text_beside_the_best_element():
     assert article.main_text(f"<body><div>{links}</div><main>{parts}</main>") == f"Part 0 {long.strip()} Part 1 {text} Part 2 {text}"
 
 
+def test_article_text_inside_wrappers_and_after_open_elements():
+    long = "A sentence of the body, with some commas, that goes on for a while."
+    body = f"<p>{long}</p>" * 3
+    text = " ".join([long] * 3)
+    for start, end in (("<form id=f>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='sidebar'>", "</div>")):
+        assert article.main_text(f"<body>{start}<div>{body}</div>{end}<div class='site-footer'>{long}</div></body>") == text
+    assert article.main_text(f"<head><title>T</title><script>'<p>'</script><body><div>{body}</div>") == text
+    assert article.main_text(f"<div><p class=ad>Buy<p>{long}</p>{body}</div>") == f"{long} {text}"
+    assert article.main_text(f"<div>{body}<ul><li class=share>Share<ul><li>it</ul><li>{long}</ul>{body}</div>") == f"{text} {long} {text}"
+    assert article.main_text(f"<div>{body}</div><div class='comments'>{body * 3}</div>") == text
+
+
 def test_license_rules_and_phrases(documents):
     assert len(licenses.signature_rules()) > 200
     rows = [
