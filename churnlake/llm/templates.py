@@ -26,6 +26,8 @@ from churnlake.llm.shingles import _BYTE_CODES, _PLACES, _power_tables, mix
 WINDOW = 8
 MIN_LITERALS = 4
 MIN_COVERAGE = 0.5
+#: So many words of an item in a row are a leak, whatever their share of the item.
+LONG_QUOTE = 30
 BLOCK_WORDS = 2_000_000
 
 #: Units of measure recognised after a number, in lower case.
@@ -143,8 +145,8 @@ class TemplateIndex:
             owner = np.concatenate([np.full(len(f[1]), f[2]) for f in found])
             self.tables[place] = (hashes[order], owner[order], np.concatenate([f[1] for f in found])[order], filled)
 
-    def leaks(self, text: bytes | None) -> list[tuple[int, int, float, bool]]:
-        """(item_id, matched windows, share of the item's windows, re-parameterised) per item found."""
+    def leaks(self, text: bytes | None) -> list[tuple[int, int, float, bool, int]]:
+        """(item_id, matched windows, share of the item's windows, re-parameterised, words of the longest quote) per item found."""
         *templates, words = canonical(text)
         hits = defaultdict(set)
         for (kind, width), (hashes, owners, places, filled) in self.tables.items():
@@ -157,15 +159,18 @@ class TemplateIndex:
         found = {}
         for owner, pairs in hits.items():  # an item is listed once for each kind of template; the better match counts
             item_id, item_codes, item_words, total = self.items[owner]
-            agreed, changed = self._consistent(pairs, words, item_codes, item_words)
-            if agreed and (item_id not in found or agreed / total > found[item_id][2]):
-                found[item_id] = (item_id, agreed, agreed / total, changed)
+            agreed, changed, quote = self._consistent(pairs, words, item_codes, item_words)
+            if agreed:
+                known = found.get(item_id, (item_id, 0, 0.0, False, 0))
+                better = (item_id, agreed, agreed / total, changed) if agreed / total > known[2] else known[:4]
+                found[item_id] = (*better, max(quote, known[4]))
         return list(found.values())
 
     @staticmethod
-    def _consistent(pairs: set[tuple[int, int]], words: np.ndarray, item_codes: np.ndarray, item_words: np.ndarray) -> tuple[int, bool]:
-        """Distinct item windows whose placeholder values map one to one, and whether a value differs."""
+    def _consistent(pairs: set[tuple[int, int]], words: np.ndarray, item_codes: np.ndarray, item_words: np.ndarray) -> tuple[int, bool, int]:
+        """Distinct item windows whose placeholder values map one to one, whether a value differs, and the most words in a row."""
         forward, backward, agreed, changed = {}, {}, set(), False
+        runs, longest = {}, 0  # by how far the text is shifted against the item: first and last window of the present quote
         width = min(WINDOW, len(item_codes))
         for at, place in sorted(pairs):
             slots = [k for k in range(width) if item_codes[place + k] <= 100]
@@ -175,7 +180,11 @@ class TemplateIndex:
                 backward.update((b, a) for a, b in values)
                 agreed.add(place)
                 changed |= any(a != b for a, b in values)
-        return len(agreed), changed
+                first, last = runs.get(at - place, (place, place))
+                first = first if place - last <= width else place
+                runs[at - place] = (first, place)
+                longest = max(longest, place + width - first)
+        return len(agreed), changed, longest
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -184,7 +193,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, ``windows`` (matched template
     windows), ``coverage`` (their share of the item's) and ``reparameterised``
-    for every pair with ``coverage`` of at least ``min_coverage``.  NULL and
+    for every pair with ``coverage`` of at least ``min_coverage`` or with
+    ``LONG_QUOTE`` words of the item in a row.  NULL and
     empty texts match nothing, nor do items of fewer than five words; items
     shorter than a window are matched whole; repeated rows give repeated pairs.
 
@@ -209,10 +219,10 @@ def _search(shared, min_coverage: float):
         index = TemplateIndex(shared.value)
         for batch in batches:
             out = [
-                (doc_id, *leak)
+                (doc_id, *leak[:4])
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                 for leak in index.leaks(text.as_py())
-                if leak[2] >= min_coverage
+                if leak[2] >= min_coverage or leak[4] >= LONG_QUOTE
             ]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(

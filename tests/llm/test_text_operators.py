@@ -123,6 +123,15 @@ def test_benchmark_leaks_verbatim_and_with_other_values(spark, documents):
     assert templates.benchmark_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_long_quotes_of_longer_benchmark_items(spark, documents):
+    rng = random.Random(6)
+    passage = _invented_language(rng, ["ka", "ru", "mi", "to", "el"], 400).split()
+    rows = [(1, "Before. " + " ".join(passage[100:280]) + " After."), (2, " ".join(passage[100:115])), (3, " ".join(passage[::2]))]
+    benchmark = spark.createDataFrame([(10, " ".join(passage))], "item_id long, text string")
+    got = templates.benchmark_leaks(documents(rows), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.windows) for r in got] == [(1, 10, 173)]
+
+
 def test_benchmark_leaks_in_any_letter_case():
     # Made-up question; capitals hide which words are names.
     item = "Señor Ibáñez y la niña Zoë Émile cuentan 12 árboles; después él planta 30 más en la peña."
