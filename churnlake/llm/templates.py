@@ -8,7 +8,9 @@ its own counterpart.
 
 Names are told by their capital, which a text in capitals or small letters does
 not show.  Every text is therefore compared by two templates: one with
-placeholders for names, one that keeps them as words in small letters.
+placeholders for names, one that keeps them as words in small letters.  A third
+comparison, by the words and numbers themselves, finds verbatim copies where
+little but placeholders is left of an item, or where it is short.
 """
 
 from __future__ import annotations
@@ -128,11 +130,14 @@ class TemplateIndex:
         for item_id, text in items:
             *templates, words = canonical(text)
             width = min(WINDOW, len(words))
-            if width < 5:
+            if not width:
                 continue
-            for kind, codes in enumerate(templates):
+            for kind, codes in enumerate((*templates, words) if width >= 5 else (None, None, words)):
+                if codes is None:
+                    continue
                 literal = (codes > 100).astype(int)
-                usable = np.flatnonzero(np.convolve(literal, np.ones(width, int), "valid") >= MIN_LITERALS)
+                least = MIN_LITERALS if kind < 2 else 0
+                usable = np.flatnonzero(np.convolve(literal, np.ones(width, int), "valid") >= least)
                 if len(usable):
                     by_width[kind, width].append((_windows(codes, width)[usable], usable, len(self.items)))
                     self.items.append((item_id, codes, words, len(usable)))
@@ -147,9 +152,12 @@ class TemplateIndex:
 
     def leaks(self, text: bytes | None) -> list[tuple[int, int, float, bool, int]]:
         """(item_id, matched windows, share of the item's windows, re-parameterised, words of the longest quote) per item found."""
-        *templates, words = canonical(text)
+        templates = canonical(text)
+        words = templates[2]
         hits = defaultdict(set)
         for (kind, width), (hashes, owners, places, filled) in self.tables.items():
+            if width == 1 and len(words) > 1:  # a single word says something only where it is the whole text
+                continue
             windows = _windows(templates[kind], width)
             maybe = np.flatnonzero(filled[windows >> np.uint64(44)])
             low, high = np.searchsorted(hashes, windows[maybe]), np.searchsorted(hashes, windows[maybe], "right")
@@ -157,7 +165,7 @@ class TemplateIndex:
                 for k in range(low[at], high[at]):
                     hits[int(owners[k])].add((int(maybe[at]), int(places[k])))
         found = {}
-        for owner, pairs in hits.items():  # an item is listed once for each kind of template; the better match counts
+        for owner, pairs in hits.items():  # an item is listed once for each kind of comparison; the better match counts
             item_id, item_codes, item_words, total = self.items[owner]
             agreed, changed, quote = self._consistent(pairs, words, item_codes, item_words)
             if agreed:
@@ -195,8 +203,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     windows), ``coverage`` (their share of the item's) and ``reparameterised``
     for every pair with ``coverage`` of at least ``min_coverage`` or with
     ``LONG_QUOTE`` words of the item in a row.  NULL and
-    empty texts match nothing, nor do items of fewer than five words; items
-    shorter than a window are matched whole; repeated rows give repeated pairs.
+    empty texts match nothing; items shorter than a window are matched whole,
+    those of fewer than five words only verbatim, and those of one word only
+    where it is the whole text; repeated rows give repeated pairs.
 
     The benchmark is used in blocks of about ``block_words`` words, which bounds
     what a task holds; the documents are read once per block.

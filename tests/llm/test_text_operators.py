@@ -132,6 +132,15 @@ def test_long_quotes_of_longer_benchmark_items(spark, documents):
     assert [(r.doc_id, r.item_id, r.windows) for r in got] == [(1, 10, 173)]
 
 
+def test_verbatim_leaks_of_numeric_and_short_items():
+    items = ["Solve 24 = 3 * x + 9", "Calculate 17 * 23 - 4 + 9", "What is 2+2?", "Why"]
+    index = templates.TemplateIndex([(i, item.encode()) for i, item in enumerate(items)])
+    for i, item in enumerate(items[:3]):
+        assert [(leak[0], leak[2], leak[3]) for leak in index.leaks(f"Some words before. {item} And after.".encode())] == [(i, 1.0, False)]
+    assert [leak[0] for leak in index.leaks(b"Why?")] == [3]
+    assert index.leaks(b"Why not solve 25 = 4 * x + 9, or calculate 18 * 23 - 4 + 9?") == []
+
+
 def test_benchmark_leaks_in_any_letter_case():
     # Made-up question; capitals hide which words are names.
     item = "Señor Ibáñez y la niña Zoë Émile cuentan 12 árboles; después él planta 30 más en la peña."
