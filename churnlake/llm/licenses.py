@@ -44,7 +44,8 @@ FAMILIES = (
     ("ofl", "open font", r"(?:sil )?open font licen[cs]e", ("1 0", "1 1")),
     ("odbl", "open database", r"open database licen[cs]e", ("1 0",)),
     ("python", "python", r"python (?:software foundation )?licen[cs]e", ("2",)),
-    ("mit", "mit", r"(?:mit|expat|mit x11) licen[cs]e", ()),
+    ("mit", "mit", r"mit (?:x11 )?licen[cs]e", ()),
+    ("mit", "expat", r"expat licen[cs]e", ()),
     ("unlicense", "unlicense", r"(?:the )?unlicense", ()),
     ("cc0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?", ()),
     ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd", ("2 0", "2 5", "3 0", "4 0")),
@@ -55,6 +56,39 @@ FAMILIES = (
     ("cc-by", "cc by", r"cc by", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by", "creative commons attribution", r"creative commons attribution(?: international)?(?: licen[cs]e)?", ("2 0", "2 5", "3 0", "4 0")),
 )
+#: Identifiers that follow an SPDX tag, by label.
+IDENTIFIERS = (
+    ("agpl", r"agpl [13] 0(?: only| or later)?"),
+    ("lgpl", r"lgpl (?:2 0|2 1|3 0)(?: only| or later)?"),
+    ("gfdl", r"gfdl 1 [123](?: no invariants| invariants)?(?: only| or later)?"),
+    ("gpl", r"gpl [123] 0(?: only| or later)?"),
+    ("apache", r"apache (?:1 0|1 1|2 0)"),
+    ("mpl", r"mpl (?:1 0|1 1|2 0)(?: no copyleft exception)?"),
+    ("epl", r"epl [12] 0"),
+    ("cddl", r"cddl 1 [01]"),
+    ("cpl", r"cpl 1 0"),
+    ("eupl", r"eupl 1 [012]"),
+    ("artistic", r"artistic [12] 0(?: perl| cl8)?"),
+    ("bsl", r"bsl 1 0"),
+    ("bsd", r"(?:0bsd|bsd [1234] clause(?: patent| clear| lbnl| attribution| views| uc)?)"),
+    ("isc", r"isc"),
+    ("zlib", r"zlib"),
+    ("wtfpl", r"wtfpl"),
+    ("ofl", r"ofl 1 [01](?: no rfn| rfn)?"),
+    ("odbl", r"odbl 1 0"),
+    ("python", r"(?:python 2 0(?: 1)?|psf 2 0)"),
+    ("mit", r"mit(?: 0)?"),
+    ("unlicense", r"unlicense"),
+    ("cc0", r"cc0 1 0"),
+    ("cc-by-nc-nd", r"cc by nc nd [1234] [05]"),
+    ("cc-by-nc-sa", r"cc by nc sa [1234] [05]"),
+    ("cc-by-nc", r"cc by nc [1234] [05]"),
+    ("cc-by-nd", r"cc by nd [1234] [05]"),
+    ("cc-by-sa", r"cc by sa [1234] [05]"),
+    ("cc-by", r"cc by [1234] [05]"),
+)
+#: A tag may join so many licenses by "or" and "and".
+JOINED = 4
 #: How a license is stated around its name, from the surest to the vaguest, with the confidence.
 STATEMENTS = (
     (r"spdx license identifier {}", 1.0),
@@ -86,8 +120,12 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, surest first: fixed wordings, then statements with a version, then without one."""
+    """All rules, surest first: fixed wordings, SPDX tags, then statements with a version, then without one."""
     found = [(label, key, pattern, sure) for label, key, pattern, sure in WORDINGS if sure >= 0.9]
+    tag, known = "spdx license identifier", "|".join(name for _, name in IDENTIFIERS)
+    for before in range(JOINED):  # the first license of a tag, then the second with the first in its span, and so on
+        others = rf"(?:(?:{known})(?: with(?: [a-z0-9]+){{1,4}}? exception(?: [0-9] [0-9])?)? (?:or|and) ){{{before}}}"
+        found += [(label, tag, rf"{tag} {others}{name}", 1.0) for label, name in IDENTIFIERS]
     for statement, sure in STATEMENTS:
         for label, key, name, versions in FAMILIES:
             for version in versions:

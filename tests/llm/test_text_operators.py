@@ -150,6 +150,18 @@ def test_benchmark_leaks_in_any_letter_case():
     assert index.leaks("La niña planta 30 árboles en la peña y después cuentan 12 más.".encode()) == []
 
 
+def test_license_identifiers_and_other_names():
+    scanner = licenses.LicenseScanner()
+    tags = {
+        "MIT": ["mit"], "Apache-2.0": ["apache"], "GPL-3.0-or-later": ["gpl"], "BSD-3-Clause": ["bsd"], "CC-BY-SA-4.0": ["cc-by-sa"],
+        "(MIT OR Apache-2.0)": ["apache", "mit"], "GPL-2.0-only WITH Classpath-exception-2.0 OR MIT": ["gpl", "mit"],
+    }
+    for tag, labels in tags.items():
+        spans = scanner.scan(f"// SPDX-License-Identifier: {tag}\nint x;".encode())[2]
+        assert sorted({s[2] for s in spans}) == labels and max(s[3] for s in spans) == 1.0
+    assert [s[2] for s in scanner.scan(b"Under the Expat License.")[2]] == ["mit"]
+
+
 def test_license_spans_inside_earlier_ones_are_left_out():
     scanner = licenses.LicenseScanner()
     words, base, spans = scanner.scan(b"Released under the MIT License. " * 3000)
