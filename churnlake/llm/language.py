@@ -3,7 +3,7 @@
 Every run of three or four bytes of the lower-cased text picks a row of an
 embedding table; the average of the rows goes through a linear softmax.  Both
 layers are trained together by stochastic gradient descent in numpy on a
-bounded sample of labelled rows.  A temperature fitted on rows kept out of the
+bounded sample of labelled rows of every language.  A temperature fitted on rows kept out of the
 training turns the outputs into calibrated confidences, by which uncertain
 texts are rejected.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-TRAINING_ROWS = 4000
+#: Labelled rows that each language is learnt from at most.
+ROWS_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.5
 
@@ -107,15 +108,18 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` labelled rows of ``docs`` (doc_id, text, lang), drawn by a hash of doc_id.
+def fit_language_model(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+    """Train on labelled rows of ``docs`` (doc_id, text, lang), at most ``rows`` doc_ids of each language.
 
+    A hash of doc_id deals a language's rows to ``rows`` places, and one of each
+    place is taken, so a rare language has examples however large the others are.
     Rows without a language or without text teach nothing; with no other rows
     the model knows no language and answers ``und``.
     """
     labelled = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).where("lang is not null and length(text) > 2")
-    drawn = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = labelled.join(F.broadcast(drawn), "doc_id").select("lang", "text").mapInArrow(_examples, "lang string, ids binary, counts binary").collect()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(rows)).alias("place")
+    drawn = labelled.where("doc_id is not null").groupBy("lang", place).agg(F.min("doc_id").alias("doc_id")).select("lang", "doc_id")
+    found = labelled.join(F.broadcast(drawn), ["lang", "doc_id"]).select("lang", "text").mapInArrow(_examples, "lang string, ids binary, counts binary").collect()
     examples = []
     for lang, ids, counts in sorted((r.lang, bytes(r.ids), bytes(r.counts)) for r in found):
         n = np.frombuffer(counts, np.uint32)

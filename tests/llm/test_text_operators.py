@@ -94,6 +94,11 @@ def test_language_predictions_on_held_out_texts(documents):
     assert language.identify_languages(documents([(1, "text")]), empty).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learnt_beside_a_large_one(documents):
+    rows = [(i, "ka ru mi to", "xa") for i in range(6000)] + [(6000, "schl ung ei ber", "xb")]
+    assert language.fit_language_model(documents(rows), 20).languages == ["xa", "xb"]
+
+
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
