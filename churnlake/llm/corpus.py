@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source,
 n_chars), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding, label).
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import article, jaccard, language, licenses, mixing, quality, sharding, templates, url_rules, vectors
+from churnlake.llm import article, jaccard, language, licenses, mixing, quality, sharding, templates, toxicity, url_rules, vectors
 from churnlake.sources.tables import read_table
 
 #: Host, path prefix and verdict of each URL rule.
@@ -23,6 +23,7 @@ URL_RULES = (
 )
 SHARDS = 40
 GOOD_QUALITY = 0.3
+TOXIC = 0.7
 
 
 def held_out(doc_id: Column) -> Column:
@@ -98,8 +99,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    model = quality.fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
@@ -107,3 +107,12 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.98 or more inside each label."""
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones outside the held-out third."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -4,8 +4,8 @@ A text is the set of its n-grams: single words, plus runs of character classes
 (capitals, small letters, digits, each punctuation mark) and of repeated words,
 which tell shouting, tables, symbol noise and stuttering apart in any language.
 Each n-gram's indicator is scaled by the log ratio of its frequency in good and
-bad texts, counted over all labelled rows; a hinge-loss model over the scaled
-indicators is fitted by dual coordinate descent on a bounded sample.
+bad texts; a hinge-loss model over the scaled indicators is fitted by dual
+coordinate descent.  Both learn from one bounded sample of labelled rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.llm.labelled import draw_labels
 from churnlake.llm.shingles import mix, word_hashes
 
 BUCKETS = 1 << 18
@@ -71,15 +72,6 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
-        for label, text in zip(batch.column("quality").to_pylist(), batch.column("text")):
-            counts[label, ngrams(text.as_py())] += 1
-    seen = np.flatnonzero(counts.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["feature", "bad", "good"])
-
-
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [ngrams(t.as_py()).astype(np.uint32).tobytes() for t in batch.column("text")]
@@ -114,25 +106,24 @@ def _calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return max(float(at[0]), 0.1), float(at[1])
 
 
-def fit_quality_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1).
+def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    The n-gram ratios count every row; the hinge model sees at most ``rows``
-    of them, drawn by a hash of doc_id, and every fourth of these calibrates
-    the scores.  Rows with another label are ignored; with no rows all scores
-    are 0.5.
+    At most about ``rows`` labels are drawn, by a hash of doc_id, and sent to the
+    texts, which are read once; all of them count for the n-gram ratios, and every
+    fourth calibrates the scores.  Other labels, and labels without a document,
+    teach nothing; without any, all scores are 0.5.
     """
-    source = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), F.col("quality").cast("long").alias("quality")).where("quality in (0, 1)")
-    counted = source.select("quality", "text").mapInArrow(_count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad"), F.sum("good")).collect()
-    counts = np.full((2, BUCKETS), SMOOTHING)
-    for feature, bad, good in counted:
-        counts[:, feature] += (bad, good)
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    drawn = source.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = source.join(F.broadcast(drawn), "doc_id").mapInArrow(_features, "doc_id long, quality long, found binary").collect()
-    sample = sorted((r.doc_id or 0, r.quality, bytes(r.found)) for r in sample)
+    drawn = draw_labels(labels.select("doc_id", F.col("quality").cast("long").alias("quality")).where("quality in (0, 1)"), rows)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = texts.select("doc_id", "quality", "text").mapInArrow(_features, "doc_id long, quality long, found binary").collect()
+    sample = sorted((r.doc_id, r.quality, bytes(r.found)) for r in sample)
     if not sample:
         return QualityModel(np.zeros(BUCKETS), np.ones(BUCKETS), 0.0, 1.0, 0.0)
+    counts = np.full((2, BUCKETS), SMOOTHING)
+    for _, good, features in sample:
+        counts[good, np.frombuffer(features, np.uint32)] += 1
+    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     order = np.random.default_rng(2).permutation(len(sample))
     found = [np.frombuffer(sample[i][2], np.uint32) for i in order]
     truth = np.array([1.0 if sample[i][1] else -1.0 for i in order])

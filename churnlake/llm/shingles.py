@@ -17,6 +17,8 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _PLACES = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_WORD = np.arange(256) >= 128
+_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -52,6 +54,26 @@ def word_hashes(text: bytes) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_spans(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``text`` in small letters, and where its runs of letters and digits start and end."""
+    raw = np.frombuffer((text or b"").decode("utf-8", "replace").lower().encode(), np.uint8)
+    inside = np.concatenate(([False], _WORD[raw], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return raw, edges[::2], edges[1::2]
+
+
+def prefix_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the words between ``starts`` and ``ends``, then of the first bytes of those longer than each of ``lengths``."""
+    powers, inverses = _power_tables(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[raw] * powers[:-1], out=sums[1:])
+    found = [(sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)]
+    for length in lengths:
+        first = starts[ends - starts > length]
+        found.append((sums[first + length] - sums[first]) * inverses[first] + np.uint64(1000 + length))
+    return mix(np.concatenate(found))
+
+
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
     words = word_hashes(text) if text else np.empty(0, np.uint64)

@@ -107,10 +107,10 @@ def test_quality_scores_on_held_out_texts(spark):
         bad = i % 4 == 0
         rows.append((i, " ".join(w.upper() + "!!" for w in words) if bad else " ".join(words).capitalize() + ".", 0 if bad else 1))
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality_model(table.where("doc_id < 300"))
+    model = quality.fit_quality_model(table, table.where("doc_id < 300"))
     got = {r.doc_id: r.score for r in quality.score_quality(table.where("doc_id >= 300"), model).collect()}
     assert all((got[i] >= 0.5) == bool(label) for i, _, label in rows[300:])
-    nothing = quality.fit_quality_model(table.limit(0))
+    nothing = quality.fit_quality_model(table, table.limit(0))
     assert [nothing.score(t) for t in (None, b"", b"x")] == [0.5] * 3
 
 
