@@ -31,6 +31,7 @@ from churnlake.plans import gold
 from churnlake.plans import incremental as inc
 from churnlake.plans import ingest as ing
 from churnlake.plans import model as mdl
+from churnlake.plans import replay
 from churnlake.plans import reports as rep
 from churnlake.plans import variant
 from churnlake.session import ensure_utc, workspace_path
@@ -415,7 +416,10 @@ def partition_offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_raw_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RAW and its rejects rebuilt from the whole captured topic; both tables are overwritten."""
+    """RAW and its rejects rebuilt from the whole captured topic; both tables are overwritten.
+
+    Event ids start anew, so messages replayed into the earlier RAW are forgotten and can be replayed again.
+    """
     ensure_utc(spark)
     checked = ing.checked_messages(_topic(spark, data_dir)).persist()
     try:
@@ -423,11 +427,26 @@ def backfill_raw_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_path, rejects_path = _out(spark, data_dir, "raw_backfill"), _out(spark, data_dir, "raw_backfill_rejects")
         sinks.overwrite_table(raw, raw_path)
         sinks.overwrite_table(ing.rejected_rows(checked), rejects_path)
+        nothing = ing.number_events(ing.recovered_rows(checked).limit(0), keep=[*ing.MESSAGE_KEY, "dropped_fields"])
+        sinks.overwrite_table(nothing, _out(spark, data_dir, "raw_backfill_replayed"))
     finally:
         checked.unpersist()
     return spark.read.parquet(raw_path)
 
 
+def replay_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events recovered from the backfill's quarantine and appended to its RAW table, without the fields that do not fit.
+
+    The backfill is run first where there is none yet.
+    """
+    ensure_utc(spark)
+    raw_path, rejects_path = _out(spark, data_dir, "raw_backfill"), _out(spark, data_dir, "raw_backfill_rejects")
+    if not tb.table_exists(spark, rejects_path):
+        backfill_raw_from_capture(spark, data_dir)
+    replayed = replay.replay_rejects(spark.read.parquet(rejects_path), raw_path, _out(spark, data_dir, "raw_backfill_replayed"))
+    return replayed.select(*ing.MESSAGE_KEY, *spec.ATTRIBUTE_NAMES, spec.EVENT_TIME, "dropped_fields")
+
+
 def encode_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW rows serialised as topic messages."""
     ensure_utc(spark)
