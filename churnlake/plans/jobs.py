@@ -26,6 +26,7 @@ from churnlake.operators import profile as prof
 from churnlake.operators import sampling
 from churnlake.operators.state import FeatureState, Level
 from churnlake.plans import customers as cust
+from churnlake.plans import explain
 from churnlake.plans import features as feat
 from churnlake.plans import gold
 from churnlake.plans import incremental as inc
@@ -519,8 +520,24 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- model
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return workspace_path(spark, "models", _dir_key(data_dir), "churn_forest")
+FOREST = "forest"
+
+
+def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return workspace_path(spark, "models", _dir_key(data_dir), name)
+
+
+def _save_model(spark: SparkSession, data_dir: str, model: mdl.ChurnModel) -> None:
+    """Save a model under its own name and make it the one that the scoring jobs use."""
+    name = model.summary["model"]
+    model.save(spark, _model_dir(spark, data_dir, name))
+    sinks.overwrite_table(spark.createDataFrame([(name,)], "model string").coalesce(1), _model_dir(spark, data_dir, "_current"))
+
+
+def _load_model(spark: SparkSession, data_dir: str, name: str | None = None) -> mdl.ChurnModel:
+    """The named model, or the one saved last; raises when there is none for this data folder."""
+    name = name or spark.read.parquet(_model_dir(spark, data_dir, "_current")).first()["model"]
+    return mdl.ChurnModel.load(spark, _model_dir(spark, data_dir, name))
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,34 +563,67 @@ def fit_churn_model(spark: SparkSession, data_dir: str, name: str, estimator: Es
     _train(spark, data_dir, {name: estimator}, search=False)
 
 
-def _train(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator], search: bool) -> DataFrame | None:
+def _training_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureState]:
+    """The cached training rows with their folds, and the state fitted on them."""
     customers = tb.read_table(spark, data_dir, tb.CUSTOMERS)
     state = feat.fit_training_state(customers, _levels(spark, data_dir))
     labelled = feat.training_rows(customers).withColumn(mdl.LABEL, enc.churn_label(F.col(spec.LABEL_SOURCE)))
-    frame = mdl.training_frame(labelled, state, mdl.training_order(labelled))
+    return mdl.training_frame(labelled, state, mdl.training_order(labelled)), state
+
+
+def _summary(frame: DataFrame, name: str, auc: float | None) -> dict:
+    counts = frame.agg(F.count("*").alias("n"), F.sum(mdl.LABEL).alias("c")).first()
+    return {"model": name, "training_rows": counts["n"], "churned_rows": int(counts["c"] or 0), "cv_auc": auc}
+
+
+def _train(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator], search: bool) -> DataFrame | None:
+    frame, state = _training_input(spark, data_dir)
     try:
         results = mdl.compare(frame, candidates) if search else None
         best = results.where("is_best").first().asDict() if search else {"model": next(iter(candidates))}
-        counts = frame.agg(F.count("*").alias("n"), F.sum(mdl.LABEL).alias("c")).first()
+        summary = _summary(frame, best["model"], best.get("mean_auc"))
         classifier = candidates[best["model"]].fit(frame)
     finally:
         frame.unpersist()
-    summary = {"model": best["model"], "training_rows": counts["n"], "churned_rows": int(counts["c"] or 0), "cv_auc": best.get("mean_auc")}
-    mdl.ChurnModel(classifier, state, summary).save(spark, _model_dir(spark, data_dir))
+    _save_model(spark, data_dir, mdl.ChurnModel(classifier, state, summary))
     return results
 
 
-def _load_model(spark: SparkSession, data_dir: str) -> mdl.ChurnModel:
-    """The saved model; raises when none was saved for this data folder."""
-    return mdl.ChurnModel.load(spark, _model_dir(spark, data_dir))
+def calibrate_churn_model(spark: SparkSession, data_dir: str, name: str = FOREST, estimator: Estimator | None = None) -> DataFrame:
+    """How far correcting a model's probabilities brings them to churn rates; model and correction are saved for scoring.
+
+    The saved model is called ``calibrated_<name>``, so an uncorrected one keeps its place.
+    """
+    estimator = estimator or mdl.forest(50, 8, 4)
+    frame, state = _training_input(spark, data_dir)
+    try:
+        held_out = mdl.held_out_probabilities(frame, estimator).persist()
+        checked = mdl.corrected_by_other_folds(held_out).persist()
+        quality = mdl.probability_quality(checked, mdl.RAW_PROBABILITY, "model").union(mdl.probability_quality(checked, mdl.CORRECTED, "calibrated"))
+        results = quality.collect()  # two rows
+        summary = _summary(frame, f"calibrated_{name}", results[0]["auc"])
+        model = mdl.ChurnModel(estimator.fit(frame), state, summary, mdl.fit_correction(held_out))
+        checked.unpersist()
+        held_out.unpersist()
+    finally:
+        frame.unpersist()
+    _save_model(spark, data_dir, model)
+    return spark.createDataFrame(results, quality.schema)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each feature contributes to the saved forest's splits."""
-    rows = mdl.feature_importance(_load_model(spark, data_dir))
+def forest_feature_importance(spark: SparkSession, data_dir: str, name: str = FOREST) -> DataFrame:
+    """How much each feature contributes to the splits of the forest saved as ``name``."""
+    rows = mdl.feature_importance(mdl.require_forest(_load_model(spark, data_dir, name)))
     return spark.createDataFrame(rows, "position int, feature string, importance double, rank int")
 
 
+def explain_customer_risk(spark: SparkSession, data_dir: str, name: str = FOREST) -> DataFrame:
+    """Every customer's churn risk by the forest saved as ``name``, and what each feature adds to it."""
+    model = mdl.require_forest(_load_model(spark, data_dir, name))
+    nodes = explain.ForestNodes.read(spark, _model_dir(spark, data_dir, name))
+    return explain.explain_customers(_spread(_master(spark, data_dir), spec.CUSTOMER_ID), model, nodes)
+
+
 def preview_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved model would change the stored predictions, per contract and stored class."""
     ensure_utc(spark)
