@@ -41,6 +41,7 @@ from churnlake.sources import tables as tb
 from churnlake.sources import topic
 from churnlake.streaming import features as stream_features
 from churnlake.streaming import ingest as stream_ingest
+from churnlake.streaming import monitor
 from churnlake.streaming import scoring as stream_scoring
 
 # Progress marks used by the incremental jobs when run on the sample tables.
@@ -727,6 +728,14 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest.read_batches(spark, f"{root}/raw")
 
 
+def monitor_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, rejects and longest delay per topic and hour, from the captured topic read as a stream."""
+    ensure_utc(spark)
+    root = _out(spark, data_dir, "feed_monitor")
+    monitor.monitor_stream(spark, _topic_files(data_dir), root, f"{root}/_checkpoint")
+    return monitor.add_up(stream_ingest.read_batches(spark, f"{root}/totals"))
+
+
 def incremental_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW streamed into the feature table with the saved state; one row per RAW row."""
     ensure_utc(spark)
