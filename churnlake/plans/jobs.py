@@ -10,7 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from churnlake.operators import profile as prof
 from churnlake.operators import sampling
 from churnlake.operators.state import FeatureState, Level
 from churnlake.plans import customers as cust
-from churnlake.plans import explain
+from churnlake.plans import daily_profiles, explain
 from churnlake.plans import features as feat
 from churnlake.plans import gold
 from churnlake.plans import incremental as inc
@@ -34,7 +34,7 @@ from churnlake.plans import ingest as ing
 from churnlake.plans import model as mdl
 from churnlake.plans import replay
 from churnlake.plans import reports as rep
-from churnlake.plans import variant
+from churnlake.plans import unknown_fields, variant
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
 from churnlake.sources import tables as tb
@@ -47,6 +47,7 @@ from churnlake.streaming import scoring as stream_scoring
 # Progress marks used by the incremental jobs when run on the sample tables.
 FEATURE_MARK = datetime(2025, 2, 15, 0, 0, 0, tzinfo=timezone.utc)
 EVENT_MARK = datetime(2025, 2, 15, 13, 45, 0, tzinfo=timezone.utc)
+PROFILE_DATES = (date(2025, 2, 8), date(2025, 2, 21))
 
 
 def _levels(spark: SparkSession, data_dir: str):
@@ -449,6 +450,14 @@ def replay_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.select(*ing.MESSAGE_KEY, *spec.ATTRIBUTE_NAMES, spec.EVENT_TIME, "dropped_fields")
 
 
+def keep_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of topic messages that RAW has no column for; the fields and their values are stored per message."""
+    ensure_utc(spark)
+    path = _out(spark, data_dir, "unknown_fields")
+    sinks.overwrite_table(unknown_fields.unknown_fields(_topic(spark, data_dir)), path)
+    return unknown_fields.field_report(spark.read.parquet(path))
+
+
 def encode_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW rows serialised as topic messages."""
     ensure_utc(spark)
@@ -487,6 +496,15 @@ def daily_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.daily_profile(tb.read_table(spark, data_dir, tb.RAW))
 
 
+def profile_date_range(spark: SparkSession, data_dir: str, first: date = PROFILE_DATES[0], last: date = PROFILE_DATES[1]) -> DataFrame:
+    """Numeric profile of RAW over a range of dates, from daily profiles; they are stored on the first call."""
+    ensure_utc(spark)
+    path = _out(spark, data_dir, "daily_profiles")
+    if not tb.table_exists(spark, path):
+        daily_profiles.store_profiles(tb.read_table(spark, data_dir, tb.RAW), path)
+    return daily_profiles.profile_range(spark, path, first, last)
+
+
 # --------------------------------------------------------------- duplicates
 def duplicate_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids exported more than once and whether the copies agree."""
