@@ -96,14 +96,43 @@ STATEMENTS = (
     (r"(?:subject to|under|accept) the (?:terms (?:and conditions )?of the )?{}", 0.8),
     (r"{}", 0.6),
 )
-#: Fixed wording of licenses that do not name themselves: label, keyword, pattern, confidence.
+#: Short forms, as in "GPLv3", "Apache 2.0 license" and "MIT licensed": label, keyword, pattern.
+SHORT_FORMS = (
+    ("agpl", "agpl", r"(?:gnu )?agpl ?v?(?:ersion )?[13](?: 0)?(?: only| or later| licen[cs]ed?)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl ?v?(?:ersion )?(?:2 1|2|3)(?: 0)?(?: only| or later| licen[cs]ed?)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl ?v?(?:ersion )?[123](?: 0)?(?: only| or later| licen[cs]ed?)?"),
+    ("apache", "apache", r"apache v?(?:ersion )?(?:1 0|1 1|2 0|2) licen[cs]ed?"),
+    ("mpl", "mpl", r"mpl ?v?(?:ersion )?(?:1 0|1 1|2 0|2)(?: licen[cs]ed?)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl licen[cs]ed?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl licen[cs]ed?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl licen[cs]ed?"),
+    ("apache", "apache", r"apache licen[cs]ed"),
+    ("bsd", "bsd", r"bsd (?:style )?licen[cs]ed?"),
+    ("mit", "mit", r"mit licen[cs]ed"),
+    ("isc", "isc", r"isc licen[cs]ed"),
+)
+#: Wording of license texts and notices, which often do not name the license: label, keyword, pattern, confidence.
 WORDINGS = (
+    ("bsl", "permission is hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy", 1.0),
+    ("ofl", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", 1.0),
     ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
+    ("mit", "this permission notice", r"the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies", 1.0),
     ("isc", "permission to use copy modify", r"permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted", 1.0),
+    ("bsd", "endorse or promote", r"neither the names? of (?:[^ ]+ ){1,20}?may be used to endorse or promote products derived from this software", 1.0),
+    ("bsd", "copyright holders and contributors", r"this software is provided by the copyright holders and contributors as is", 1.0),
+    ("apache", "required by applicable law", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", 1.0),
+    ("apache", "apache org licenses", r"apache org licenses license (?:1 0|1 1|2 0)", 1.0),
+    ("zlib", "without any express or implied warranty", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable", 1.0),
+    ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain", 1.0),
+    ("wtfpl", "what the fuck", r"you just do what the fuck you want to", 1.0),
+    ("cc0", "to the extent possible under law", r"to the extent possible under law (?:[^ ]+ ){1,20}?waived all copyright and related or neighboring rights", 1.0),
+    ("python", "psf", r"psf is making python available to licensee", 1.0),
     ("public-domain", "public domain", r"(?:dedicated|released|placed) (?:in)?to the public domain", 0.9),
     ("proprietary", "all rights reserved", r"all rights reserved", 0.4),
 )
+#: Rules below this confidence only speak where no other license is found.
+LAST_RESORT = 0.5
 
 # Bytes to words: digits, a-z and bytes above 0x7F stay, capitals become small, all others part words.
 _WORDS = bytes(b if b > 0x7F or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -120,12 +149,13 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, surest first: fixed wordings, SPDX tags, then statements with a version, then without one."""
+    """All rules, surest first: fixed wordings, SPDX tags, short forms, then statements with a version, then without one."""
     found = [(label, key, pattern, sure) for label, key, pattern, sure in WORDINGS if sure >= 0.9]
     tag, known = "spdx license identifier", "|".join(name for _, name in IDENTIFIERS)
     for before in range(JOINED):  # the first license of a tag, then the second with the first in its span, and so on
         others = rf"(?:(?:{known})(?: with(?: [a-z0-9]+){{1,4}}? exception(?: [0-9] [0-9])?)? (?:or|and) ){{{before}}}"
         found += [(label, tag, rf"{tag} {others}{name}", 1.0) for label, name in IDENTIFIERS]
+    found += [(label, key, pattern, 0.9) for label, key, pattern in SHORT_FORMS]
     for statement, sure in STATEMENTS:
         for label, key, name, versions in FAMILIES:
             for version in versions:
@@ -158,7 +188,7 @@ class LicenseScanner:
         taken: list[tuple[int, int, str, float]] = []
         starts, reach = [], []  # of the spans taken so far: where each begins, and how far it and those before it go
         for rule in self.rules if present else ():
-            if rule.keyword in present:
+            if rule.keyword in present and not (rule.confidence < LAST_RESORT and (taken or base)):
                 fresh = []
                 for match in rule.pattern.finditer(line):
                     before = bisect_right(starts, match.start())

@@ -30,6 +30,8 @@ MIN_LITERALS = 4
 MIN_COVERAGE = 0.5
 #: So many words of an item in a row are a leak, whatever their share of the item.
 LONG_QUOTE = 30
+#: With other values in it, one matching window is only a common way to ask ("What is the capital of ...").
+LEAST_CHANGED = 2
 BLOCK_WORDS = 2_000_000
 
 #: Units of measure recognised after a number, in lower case.
@@ -168,7 +170,7 @@ class TemplateIndex:
         for owner, pairs in hits.items():  # an item is listed once for each kind of comparison; the better match counts
             item_id, item_codes, item_words, total = self.items[owner]
             agreed, changed, quote = self._consistent(pairs, words, item_codes, item_words)
-            if agreed:
+            if agreed >= (LEAST_CHANGED if changed else 1):
                 known = found.get(item_id, (item_id, 0, 0.0, False, 0))
                 better = (item_id, agreed, agreed / total, changed) if agreed / total > known[2] else known[:4]
                 found[item_id] = (*better, max(quote, known[4]))
@@ -204,7 +206,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     for every pair with ``coverage`` of at least ``min_coverage`` or with
     ``LONG_QUOTE`` words of the item in a row.  NULL and
     empty texts match nothing; items shorter than a window are matched whole,
-    those of fewer than five words only verbatim, and those of one word only
+    and then only with their own values, those of fewer than five words only word by word, and those of one word only
     where it is the whole text; repeated rows give repeated pairs.
 
     The benchmark is used in blocks of about ``block_words`` words, which bounds

@@ -76,6 +76,34 @@ def test_license_rules_and_phrases(documents):
     assert all(got[i].n_words == 0 and not got[i].phrases and not got[i].matches for i in (4, 5, 6))
 
 
+def test_usual_notices_give_their_license_only():
+    notices = {
+        "bsd": "Copyright (c) 2020, A. Author. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "apache": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS.',
+        "bsl": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose.",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "cc0": "To the extent possible under law, A. Author has waived all copyright and related or neighboring rights to this work.",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "proprietary": "Copyright A. Author. All rights reserved.",
+    }
+    short = {"gpl": ["GPLv3", "GNU GPL v2 or later", "GPL-licensed"], "lgpl": ["LGPL 2.1"], "agpl": ["AGPLv3"], "apache": ["Apache 2.0 license", "Apache-licensed"], "mit": ["MIT licensed"]}
+    scanner = licenses.LicenseScanner()
+    for label, texts in [(k, [v]) for k, v in notices.items()] + list(short.items()):
+        for text in texts:
+            assert {m[2] for m in scanner.scan(f"See below. {text} End.".encode())[2]} == {label}, text
+    assert scanner.scan(b"The mit lice seemed apache, gpl 4 ever")[2] == []
+
+
+def test_short_questions_with_other_values_are_no_leaks():
+    index = templates.TemplateIndex([(1, b"What is the capital of France?"), (2, b"A train travels 60 miles in 2 hours. How many miles does it travel in 5 hours?")])
+    assert index.leaks(b"He asked: What is the capital of Spain? Nobody knew.") == []
+    assert [leak[0] for leak in index.leaks(b"He asked: What is the capital of France? Nobody knew.")] == [1]
+    assert [(leak[0], leak[3]) for leak in index.leaks(b"A train travels 80 miles in 3 hours. How many miles does it travel in 7 hours?")] == [(2, True)]
+
+
 def _invented_language(rng, syllables, words):
     return " ".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(words))
 
