@@ -149,3 +149,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
 
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return source.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language ``identify_languages`` would not reject.
+
+    The pass that reads a text also decides on its row, so nothing is shuffled.
+    NULL and empty texts and those without letters go.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = (shared.value.predict(t.as_py()) for t in batch.column(at).cast(pa.binary()))
+            yield batch.filter(pa.array([lang != UNDETERMINED and sure >= min_confidence for lang, sure in answers], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,20 +214,49 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     The benchmark is used in blocks of about ``block_words`` words, which bounds
     what a task holds; the documents are read once per block.
     """
+    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    schema = "doc_id long, item_id long, windows long, coverage double, reparameterised boolean"
+    return reduce(DataFrame.union, [source.mapInArrow(_search(shared, min_coverage), schema) for shared in _item_blocks(docs, benchmark, block_words)])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``benchmark_leaks`` finds no item.
+
+    The pass that reads a text also decides on its row, so nothing is shuffled.
+    NULL and empty texts stay.
+    """
+    at = docs.columns.index("text")
+
+    def clean(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = TemplateIndex(shared.value)
+            for batch in batches:
+                texts = batch.column(at).cast(pa.binary())
+                yield batch.filter(pa.array([not any(_counts(leak, min_coverage) for leak in index.leaks(t.as_py())) for t in texts], pa.bool_()))
+
+        return run
+
+    for shared in _item_blocks(docs, benchmark, block_words):
+        docs = docs.mapInArrow(clean(shared), docs.schema)
+    return docs
+
+
+def _item_blocks(docs: DataFrame, benchmark: DataFrame, block_words: int) -> list[Broadcast]:
+    """The benchmark's (item_id, text) in blocks of about ``block_words`` words."""
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(size // (6 * block_words)) + 1
-    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = None
+    blocks, found = int(size // (6 * block_words)) + 1, []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        shared = docs.sparkSession.sparkContext.broadcast(sorted(((r.item_id, bytes(r.text)) for r in rows), key=lambda r: (r[0] is not None, r)))
-        part = source.mapInArrow(_search(shared, min_coverage), "doc_id long, item_id long, windows long, coverage double, reparameterised boolean")
-        found = part if found is None else found.union(part)
+        found.append(docs.sparkSession.sparkContext.broadcast(sorted(((r.item_id, bytes(r.text)) for r in rows), key=lambda r: (r[0] is not None, r))))
     return found
 
 
-def _search(shared, min_coverage: float):
+def _counts(leak: tuple[int, int, float, bool, int], min_coverage: float) -> bool:
+    return leak[2] >= min_coverage or leak[4] >= LONG_QUOTE
+
+
+def _search(shared: Broadcast, min_coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(shared.value)
         for batch in batches:
@@ -233,7 +264,7 @@ def _search(shared, min_coverage: float):
                 (doc_id, *leak[:4])
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                 for leak in index.leaks(text.as_py())
-                if leak[2] >= min_coverage or leak[4] >= LONG_QUOTE
+                if _counts(leak, min_coverage)
             ]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
