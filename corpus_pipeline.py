@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import corpus, jaccard, language, mixing, sharding, templates
-from churnlake.llm.storage import pinned
+from churnlake.llm.storage import discard_table, write_table
 from churnlake.sources.tables import read_table
 
 def whole_row() -> Column:
@@ -26,15 +26,13 @@ def row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told: no letters, or no confident prediction."""
+    """Drop the documents whose language cannot be told: no text, no letters, or no confident prediction."""
     model = language.fit_language_model(docs.where(~corpus.held_out(F.col("doc_id"))))
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    rejected = language.identify_languages(keyed, model).where("rejected").select(F.col("doc_id").alias("key")).distinct()
-    return docs.select(row_key().alias("key"), whole_row()).join(rejected, "key", "left_anti").select("row.*")
+    return language.keep_identified(docs, model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of repeated rows."""
+    """Keep one document of each group of near duplicates, and one of repeated rows; those without words stay."""
     groups = jaccard.near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), width=5, percent=80)
     chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     found = docs.select(row_key().alias("key"), F.col("doc_id").alias("id"), whole_row()).join(chosen, "key", "left_semi")
@@ -42,10 +40,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or re-parameterised."""
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    leaks = templates.benchmark_leaks(keyed, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("key")).distinct()
-    return docs.select(row_key().alias("key"), whole_row()).join(leaks, "key", "left_anti").select("row.*")
+    """Drop the documents that hold a benchmark item, verbatim or re-parameterised; those without text stay."""
+    return templates.without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -79,8 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``data_dir``."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply all stages to the table ``documents`` of ``data_dir``.
+
+    A stage's table is deleted once the next one is written; the last stays.
+    """
+    docs, read = read_table(spark, data_dir, "documents"), None
     for name, stage in STAGES:
-        docs = pinned(stage(spark, docs, data_dir), name)
+        result = stage(spark, docs, data_dir)
+        written = write_table(result, name)
+        if read:
+            discard_table(spark, read)
+        docs, read = spark.read.schema(result.schema).parquet(written), written
     return docs
