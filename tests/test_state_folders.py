@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.functions import messages
-from churnlake.operators.sampling import draw_cells
+from churnlake.operators.sampling import draw_positions
 from churnlake.plans import jobs
 from churnlake.sources import sinks
 
@@ -45,7 +45,8 @@ def test_quantiles_keep_contracts_without_charges(spark, tmp_path):
 @pytest.mark.parametrize("n", [1000, 1009, 2048])
 def test_synthetic_columns_are_independent(spark, n):
     columns = ["a", "b", "c", "d"]
-    cells = draw_cells(spark, columns, n, n, seed=7).groupBy("row").pivot("column_name", columns).agg(F.first("pos")).toPandas()
+    rows = spark.range(n).withColumnRenamed("id", "row")
+    cells = draw_positions(rows, {c: F.lit(c) for c in columns}, n, n, seed=7).toPandas()
     for left, right in itertools.combinations(columns, 2):
         table = [[0] * 5 for _ in range(5)]
         for a, b in zip(cells[left], cells[right]):
