@@ -34,7 +34,7 @@ from churnlake.plans import ingest as ing
 from churnlake.plans import model as mdl
 from churnlake.plans import replay
 from churnlake.plans import reports as rep
-from churnlake.plans import unknown_fields, variant
+from churnlake.plans import retention, unknown_fields, variant
 from churnlake.session import ensure_utc, workspace_path
 from churnlake.sources import sinks
 from churnlake.sources import tables as tb
@@ -538,6 +538,16 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.segments(build_customer_master(spark, data_dir), _levels(spark, data_dir))
 
 
+def find_churn_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of services, contract and payment with which customers churn more than with any part of them."""
+    return retention.churn_patterns(build_customer_master(spark, data_dir))
+
+
+def compare_offer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of every offer's customers beside that of similar customers without an offer."""
+    return retention.offer_effects(_master(spark, data_dir))
+
+
 # -------------------------------------------------------------------- model
 FOREST = "forest"
 

@@ -7,7 +7,7 @@ already-aggregated tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake import spec
@@ -82,11 +82,15 @@ def churn_reason_breakdown(customers: DataFrame) -> DataFrame:
     )
 
 
+def tenure_cohort() -> Column:
+    """The year of a customer's tenure, from 1; 0 for unknown or out-of-range tenure."""
+    t = F.col("tenure_in_months")
+    return F.when((t >= 1) & (t <= 72), F.ceil(t / F.lit(12.0))).otherwise(F.lit(0)).cast("int")
+
+
 def tenure_cohort_churn(customers: DataFrame) -> DataFrame:
     """Churn and revenue per yearly tenure cohort (0 for unknown or out-of-range tenure)."""
-    t = F.col("tenure_in_months")
-    cohort = F.when((t >= 1) & (t <= 72), F.ceil(t / F.lit(12.0))).otherwise(F.lit(0)).cast("int")
-    return customers.groupBy(cohort.alias("cohort")).agg(
+    return customers.groupBy(tenure_cohort().alias("cohort")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(churned()).alias("churned"),
         F.count_if(enc.col(spec.LABEL_SOURCE) == F.lit("Joined")).alias("joined"),
