@@ -540,7 +540,7 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_churn_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of services, contract and payment with which customers churn more than with any part of them."""
-    return retention.churn_patterns(build_customer_master(spark, data_dir))
+    return retention.churn_patterns(_spread(build_customer_master(spark, data_dir), spec.CUSTOMER_ID))
 
 
 def compare_offer_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def churn_patterns(master: DataFrame, columns: Sequence[str] = (*spec.FLAGS, *sp
             F.when(F.col("place") == 0, F.slice("rest", 1, 0)).otherwise(F.slice("rest", F.col("place") + 1, F.size("rest"))).alias("rest"),
         )
     counted = grown.groupBy("code").agg(F.count("*").alias("customers"), F.count_if("churned").alias("churned")).where(F.col("customers") >= least)
-    rated = counted.withColumn("churn_rate", F.col("churned") / F.col("customers"))
+    rated = counted.checkpoint().withColumn("churn_rate", F.col("churned") / F.col("customers"))
 
     held = F.filter(
         F.array(*[F.shiftright("code", ITEM_BITS * i).bitwiseAND((1 << ITEM_BITS) - 1) for i in reversed(range(most_items))]), lambda i: i > 0)
