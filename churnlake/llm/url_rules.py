@@ -36,8 +36,10 @@ def host_key(host: Column) -> Column:
 
 
 def _range_bounds(keys: DataFrame, ranges: int) -> list[str]:
-    """Keys that cut the URLs into ``ranges`` similar parts, from a fixed-size sample taken by hash."""
-    drawn = keys.orderBy(F.xxhash64("page_id", "key"), "key").limit(SAMPLES_PER_RANGE * ranges).select("key").collect()
+    """Keys that cut the URLs into ``ranges`` similar parts, from a fixed-size sample: one URL of every hash place."""
+    draw = F.xxhash64("page_id", "key")
+    place = F.pmod(draw, F.lit(SAMPLES_PER_RANGE * ranges)).alias("place")
+    drawn = keys.groupBy(place).agg(F.min(F.struct(draw.alias("draw"), "key")).getField("key").alias("key")).select("key").collect()
     found = sorted(r.key for r in drawn)
     return [found[i * len(found) // ranges] for i in range(1, ranges)] if found else []
 

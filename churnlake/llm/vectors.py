@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from churnlake.llm.components import connected_components
 from churnlake.llm.storage import pinned
 
-PIVOTS = 128
-PIVOT_SAMPLE = 2000
+LEAST_PIVOTS, PIVOTS_PER_ROOT = 128, 3.5
+SAMPLE_PER_PIVOT = 16
 MAX_PIVOT_COSINE = 0.6
-NEAREST = 5
+NEAREST, NEAREST_ONE_WAY = 5, 7
 SHARED = 3
 BLOCK_ROWS = 512
 
@@ -38,28 +39,54 @@ def _unit(values: list | None) -> np.ndarray | None:
     return vector / length if np.isfinite(length) and length > 0 else None
 
 
-def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> np.ndarray:
-    """At most ``pivots`` well spread unit vectors out of ``sample`` rows drawn by hash.
+class Pivots(NamedTuple):
+    """Directions around the mean, the mean's own product with each, and how many of the nearest describe a vector."""
 
-    A drawn vector near a chosen one is passed over, so that a crowd of similar
-    vectors does not get pivots it cannot tell apart.
+    directions: np.ndarray
+    offsets: np.ndarray
+    nearest: int
+
+
+def pivot_count(rows: int) -> int:
+    """Pivots for a table of ``rows``: they grow with its cube root, as three of them name an inverted list."""
+    return max(LEAST_PIVOTS, round(PIVOTS_PER_ROOT * rows ** (1 / 3)))
+
+
+def choose_pivots(vectors: DataFrame, pivots: int) -> Pivots:
+    """At most ``pivots`` well spread directions around the mean.
+
+    They come from a sample of ``SAMPLE_PER_PIVOT`` times as many different
+    vectors, one of every hash place.  The sample's mean is subtracted first, so
+    that vectors which all point roughly one way are still told apart.  A drawn
+    vector near a chosen one is passed over, so that a crowd of similar vectors
+    does not get pivots it cannot tell apart.  Where vectors mostly share one
+    direction, a small difference turns them further around the mean, so more
+    pivots describe each.
     """
-    drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding"), "vec_id").limit(sample).collect()
-    units = [u for u in (_unit(r.embedding) for r in drawn) if u is not None]
+    hashed = vectors.where("size(embedding) > 0").select(F.xxhash64("embedding").alias("draw"), "embedding")
+    places = hashed.groupBy(F.pmod("draw", F.lit(SAMPLE_PER_PIVOT * pivots))).agg(F.min("draw").alias("draw")).select("draw")
+    drawn = hashed.join(F.broadcast(places), "draw").groupBy("draw").agg(F.first("embedding").alias("embedding")).collect()
+    units = [u for u in (_unit(r.embedding) for r in sorted(drawn, key=lambda r: r.draw)) if u is not None]
     if not units:
-        return np.zeros((0, 0))
+        return Pivots(np.zeros((0, 0)), np.zeros(0), NEAREST)
     width = max({len(u) for u in units}, key=lambda w: (sum(len(u) == w for u in units), w))
     points = np.array([u for u in units if len(u) == width])
+    mean = points.mean(axis=0)
+    lengths = np.linalg.norm(points - mean, axis=1)
+    if lengths.max() < 1e-6:  # all vectors are one
+        return Pivots(points[:1], np.zeros(1), NEAREST)
+    apart = lengths >= 1e-6
+    points = (points[apart] - mean) / lengths[apart, None]
     chosen = [0]
     for i in range(1, len(points)):
         if len(chosen) < pivots and (points[chosen] @ points[i]).max() < MAX_PIVOT_COSINE:
             chosen.append(i)
-    return points[chosen]
+    return Pivots(points[chosen], points[chosen] @ mean, NEAREST if mean @ mean < 0.5 else NEAREST_ONE_WAY)
 
 
 def _describe(shared_pivots):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots = shared_pivots.value
+        pivots, offsets, nearest = shared_pivots.value
         for batch in batches:
             nodes, units, orders = [], [], []
             for label, values in zip(batch.column("label").to_pylist(), batch.column("embedding").to_pylist()):
@@ -73,7 +100,7 @@ def _describe(shared_pivots):
                 nodes.append(hashlib.blake2b(f"{label}|".encode() + unit.tobytes(), digest_size=16).digest())
                 units.append(unit.tobytes())
                 # Vectors of another width than the pivots' meet by width alone.
-                near = np.argsort(-(pivots @ unit), kind="stable")[:NEAREST] if pivots.shape[1:] == unit.shape else np.array([-len(unit)])
+                near = np.argsort(offsets - pivots @ unit, kind="stable")[:nearest] if pivots.shape[1:] == unit.shape else np.array([-len(unit)])
                 orders.append(np.sort(near).tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id"), batch.column("label"), pa.array(nodes, pa.binary()), pa.array(units, pa.binary()), pa.array(orders, pa.list_(pa.int32()))],
@@ -145,15 +172,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     """
     spark = vectors.sparkSession
     source = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    pivots = choose_pivots(source)
+    pivots = choose_pivots(source, pivot_count(source.count()))
     described = pinned(source.mapInArrow(_describe(spark.sparkContext.broadcast(pivots)), "vec_id long, label long, node binary, unit binary, pivots array<int>"), "vectors")
     nodes = described.where("node is not null").groupBy("node").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.first("pivots").alias("pivots"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     nodes = pinned(nodes, "distinct-vectors")
-    chosen = list(combinations(range(NEAREST), SHARED))
+    chosen = list(combinations(range(pivots.nearest), SHARED))
     lists = F.when(F.size("pivots") < SHARED, F.array("pivots")).when(
-        F.size("pivots") == NEAREST, F.array(*[F.array(*[F.get("pivots", F.lit(i)) for i in c]) for c in chosen])
+        F.size("pivots") == pivots.nearest, F.array(*[F.array(*[F.get("pivots", F.lit(i)) for i in c]) for c in chosen])
     ).otherwise(F.array(F.slice("pivots", 1, SHARED)))
     posted = nodes.select("node", "label", F.explode(lists).alias("cell"))
     lengths = posted.groupBy("label", "cell").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))

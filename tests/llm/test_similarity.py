@@ -8,7 +8,7 @@ import pytest
 
 from churnlake.llm.components import connected_components
 from churnlake.llm.jaccard import near_duplicate_groups
-from churnlake.llm.vectors import near_duplicate_vectors
+from churnlake.llm.vectors import choose_pivots, near_duplicate_vectors, pivot_count
 
 
 def brute_force_groups(ids, linked):
@@ -105,3 +105,19 @@ def test_vector_links_equal_brute_force(spark):
         assert {i: got[i].component_id for i in range(usable)} == brute_force_groups(range(usable), lambda a, b: linked[a, b])
     assert all(got[i].n_links == 0 and got[i].kept for i in list(got)[usable:] if i >= usable)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_that_all_point_one_way_keep_their_links(spark):
+    rng = np.random.default_rng(11)
+    points = 2 * np.ones(48) / 48**0.5 + rng.normal(size=(1500, 48)) / 48**0.5
+    points = np.concatenate([points, points + rng.normal(size=points.shape) * rng.uniform(0.01, 0.07, (1500, 1))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = points @ points.T
+    assert 0.75 < cosines.mean() < 0.85
+    table = spark.createDataFrame([(i, 1, p.tolist()) for i, p in enumerate(points)], "vec_id long, label int, embedding array<double>")
+    linked = cosines >= 0.98
+    np.fill_diagonal(linked, False)
+    pivots = choose_pivots(table, pivot_count(len(points))).directions
+    assert len(pivots) == pivot_count(len(points)) == 128 and pivot_count(10**9) == 3500
+    found = sum(r.n_links for r in near_duplicate_vectors(table).collect())
+    assert linked.sum() > 1000 and 0.9 * linked.sum() <= found <= linked.sum()
