@@ -23,7 +23,7 @@ from churnlake.functions import vectors as vec
 from churnlake.operators import duplicates as dup
 from churnlake.operators import evaluation
 from churnlake.operators import profile as prof
-from churnlake.operators import sampling
+from churnlake.operators import sampling, synthesis
 from churnlake.operators.state import FeatureState, Level
 from churnlake.plans import customers as cust
 from churnlake.plans import daily_profiles, explain
@@ -809,6 +809,12 @@ def resample_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.resample(extract, spec.ATTRIBUTE_NAMES, extract.count(), RESAMPLE_SEED)
 
 
+def synthesize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many made-up customers as the extract has rows, whose columns depend on each other as in the extract."""
+    extract = tb.read_customer_extract(tb.read_table(spark, data_dir, tb.CUSTOMERS))
+    return synthesis.synthesize(extract, spec.ATTRIBUTE_NAMES, extract.count(), RESAMPLE_SEED)
+
+
 def produce_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic JSON events drawn from the extract's value frequencies, published to a topic folder."""
     ensure_utc(spark)
