@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.operators.evaluation import auc_of_counts
+from churnlake.plans import features as feat
 from churnlake.plans import jobs
 from churnlake.plans import model as mdl
 
@@ -78,3 +79,12 @@ def test_risk_reports_follow_their_laws(spark, sf001):
     assert risk.where(F.abs(F.col("churn_probability_class_0") + F.col("churn_probability_class_1") - 100) > 0.011).count() == 0
     clean = raw.where("gender = 'Male'").select("event_id")
     assert risk.join(clean, "event_id").where("gender <> 'Male'").count() == 0
+
+
+def test_every_row_of_a_large_extract_is_trained_on(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/telecom_customers.parquet")
+    state, copies = feat.fit_training_state(rows, jobs._levels(spark, sf0001)), 200_000 // rows.count() + 1
+    labelled = rows.drop("zip_code").crossJoin(spark.range(copies).withColumnRenamed("id", "zip_code")).withColumn(mdl.LABEL, F.lit(1))
+    frame = mdl.training_frame(labelled, state, [F.col("customer_id"), F.col("zip_code")])
+    assert frame.count() == rows.count() * copies > 200_000
+    frame.unpersist()
