@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from churnlake import spec
+from churnlake.operators import linking
 from churnlake.operators.linking import link_accounts
 from churnlake.plans import daily_profiles, jobs, unknown_fields
 
@@ -74,3 +75,10 @@ def test_linked_accounts_equal_a_comparison_of_all_pairs(spark):
     accounts = spark.createDataFrame(rows, "customer_id string, gender string, age int, city string, latitude double, longitude double")
     got = [tuple(r) for r in link_accounts(accounts).collect()]
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 50
+
+
+def test_accounts_are_listed_in_few_cells(spark):
+    # Made-up accounts spread evenly over a region.
+    spread = spark.range(10_000).select(F.lit(45.0) + F.col("id") * 0.0001237)
+    listed = spread.toDF("latitude").select(linking._cells(F.col("latitude")))
+    assert 10_000 < listed.count() < 13_000
