@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from churnlake import spec
 from churnlake.functions import decoding as dec
 from churnlake.functions import encoding as enc
-from churnlake.functions import vectors as vec
 from churnlake.operators.state import FeatureState
 from churnlake.plans.gold import category_exprs
 
@@ -234,13 +233,15 @@ def audit_features(raw: DataFrame, scored: DataFrame, state: FeatureState, toler
     """Per feature, how many stored values differ from what their RAW events give under the saved state.
 
     Only events found in both tables count; without any, shares and differences are NULL.
+    The tables are merged: their compressed files look small enough to be sent to every
+    executor long after the rows are not.
     """
     names = state.feature_columns()
-    expected = state.transform(raw, before=[spec.EVENT_ID]).select(spec.EVENT_ID, vec.pack(names).alias("expected"))
-    pairs = scored.select(spec.EVENT_ID, vec.pack(names).alias("stored")).join(expected, spec.EVENT_ID)
+    expected = state.transform(raw, before=[spec.EVENT_ID]).toDF(spec.EVENT_ID, *[f"_expected_{i}" for i in range(len(names))])
+    pairs = scored.select(spec.EVENT_ID, *[enc.col(name) for name in names]).join(expected.hint("merge"), spec.EVENT_ID)
     found = []
     for i, name in enumerate(names):
-        gap = F.abs(F.get("stored", F.lit(i)) - F.get("expected", F.lit(i)))
+        gap = F.abs(enc.col(name).cast("double") - F.col(f"_expected_{i}").cast("double"))
         found.append(F.struct(F.lit(name).alias("feature"), F.count_if(gap > tolerance).alias("mismatches"), F.max(F.when(gap > tolerance, gap)).alias("largest")))
     each = pairs.agg(F.count("*").alias("pairs"), F.array(*found).alias("_all")).select("pairs", F.explode("_all").alias("_one")).select("pairs", "_one.*")
     return each.select("feature", "pairs", "mismatches", F.try_divide("mismatches", "pairs").alias("mismatch_share"),

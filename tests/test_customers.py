@@ -65,3 +65,10 @@ def test_audit_finds_only_changed_features(spark, sf0001):
     assert abs(got["age_scaled"]["max_difference"] - 2) < 1e-9 and got["gender"]["max_difference"] == 0
     empty = reports.audit_features(raw.limit(0), stored, state).collect()
     assert all(r["pairs"] == 0 and r["mismatch_share"] is None and r["max_difference"] is None for r in empty)
+
+
+def test_audit_sends_no_large_table_to_every_executor(spark, sf0001, capsys):
+    raw, scored = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("customer_events_raw", "scored_events"))
+    reports.audit_features(raw, scored, jobs._saved_state(spark, sf0001)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
