@@ -14,6 +14,8 @@ from churnlake.operators.state import FeatureState, Level
 from churnlake.plans.reports import churned
 
 TENURE = "tenure_in_months"
+#: Customers whose feature vectors one task holds at most; a vector is many times larger than the stored row.
+VECTORS_PER_TASK = 100_000
 
 
 def _clean_text(c: Column) -> Column:
@@ -76,6 +78,9 @@ def segments(master: DataFrame, levels: list[Level], k: int = 5, seed: int = 0)
     """
     state = FeatureState.fit(master, levels=levels, median="interpolated", ddof=0)
     names = state.feature_columns()
+    tasks = -(-master.count() // VECTORS_PER_TASK)
+    if tasks > master.rdd.getNumPartitions():
+        master = master.repartition(tasks, spec.CUSTOMER_ID)
     rows = state.transform(master, before=[spec.CUSTOMER_ID], after=[F.coalesce(churned(), F.lit(False)).alias("_churned")]).select(
         spec.CUSTOMER_ID, "_churned", vec.pack(names).alias("features"))
     rows = rows.withColumn("vector", array_to_vector("features"))

@@ -72,3 +72,12 @@ def test_audit_sends_no_large_table_to_every_executor(spark, sf0001, capsys):
     reports.audit_features(raw, scored, jobs._saved_state(spark, sf0001)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_segments_hold_a_bounded_number_of_vectors_in_a_task(spark, sf0001, monkeypatch):
+    master = jobs.build_customer_master(spark, sf0001).coalesce(1)
+    monkeypatch.setattr(customers, "VECTORS_PER_TASK", 20)
+    dealt, fit = [], customers.KMeans.fit
+    monkeypatch.setattr(customers.KMeans, "fit", lambda self, points: dealt.append(points.rdd.getNumPartitions()) or fit(self, points))
+    assert customers.segments(master, jobs._levels(spark, sf0001)).count() == master.count()
+    assert dealt == [-(-master.count() // 20)]
