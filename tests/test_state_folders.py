@@ -2,10 +2,12 @@
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnlake.functions import messages
+from churnlake.functions.permutation import permuted, permuted_array
 from churnlake.operators.sampling import draw_positions
 from churnlake.plans import jobs
 from churnlake.sources import sinks
@@ -53,3 +55,17 @@ def test_synthetic_columns_are_independent(spark, n):
             table[a * 5 // n][b * 5 // n] += 1
         expected = n / 25
         assert sum((x - expected) ** 2 / expected for row in table for x in row) < 45  # 16 degrees of freedom
+
+
+@pytest.mark.parametrize("key", ["a", "tenure_in_months", "avg_monthly_long_distance_charges", "größe" * 12])
+@pytest.mark.parametrize("seed,n", [(7, 1), (2**40, 997), (-3, 5000)])
+def test_places_found_for_whole_arrays_are_those_of_the_expression(spark, key, seed, n):
+    places = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), F.lit(seed), F.lit(key)).alias("p")).toPandas()["p"]
+    assert permuted_array(np.arange(n), n, seed, key).tolist() == places.tolist()
+
+
+def test_positions_are_drawn_without_a_loop_for_each_value(spark):
+    rows = spark.range(100).withColumnRenamed("id", "row")
+    drawn = draw_positions(rows, {"a": F.lit("a")}, 100, 2**60, seed=7)
+    assert "lambda" not in drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.a for r in drawn.collect()) == [i * 2**60 // 100 for i in range(100)]
