@@ -53,6 +53,16 @@ def test_ranks_within_and_sum_before(spark):
     assert sums == want2
 
 
+def test_more_ranges_than_asked_for_change_no_result(spark, monkeypatch):
+    df = spark.range(1, 101).withColumn("v", F.col("id") % 10)
+    deal = type(df).repartitionByRange
+    monkeypatch.setattr(type(df), "repartitionByRange", lambda self, n, *keys: deal(self, n + 4, *keys))
+    order = [F.col("id").asc()]
+    assert all(r["row_id"] == r["id"] for r in dense_row_numbers(df, order, start=1, buckets=2).collect())
+    assert all(r["prior_max"] == (r["id"] - 1 or None) for r in prior_max(df.withColumn("w", F.col("id")), "id", "w", buckets=2).collect())
+    assert all(r["before"] == sum(i % 10 for i in range(r["id"])) for r in sum_before(df, order, "v", "before", buckets=2).collect())
+
+
 def test_auc_with_ties_counts_half(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9), (1, None), (0, float("nan"))], "y int, p double")
     row = evaluation.roc_auc(df, "p", "y").collect()[0]
